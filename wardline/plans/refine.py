@@ -11,11 +11,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardline.functions import measures
 from wardline.functions.hashing import row_digest
 from wardline.functions.parse import parse_dmy_date, parse_double, parse_flag
 from wardline.functions.text import clean_key, clean_text
 from wardline.operators import cleanse, enrich
 from wardline.operators.keys import hash_key
+from wardline.operators import scd2 as scd2_ops
+from wardline.operators import select as select_ops
 from wardline.operators.scd2 import scd2_from_history
 from wardline.operators.select import first_per_group, latest_per_key
 from wardline.plans import specs
@@ -234,3 +237,84 @@ def parse_visit_dates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every distinct visit date that parses, for calendar maintenance."""
     enc = _x(spark, source_dir).encounters
     return enc.select(parse_dmy_date("visit_date").alias("date")).where(F.col("date").isNotNull()).distinct()
+
+
+# ---- measures and predicates --------------------------------------------------------
+
+
+def payment_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    claims = latest(_x(spark, source_dir).claims_and_billing, specs.CLAIMS)
+    return claims.select(
+        "billing_id", "billed_amount", "paid_amount",
+        measures.payment_rate("billed_amount", "paid_amount").alias("payment_rate"),
+    )
+
+
+def abnormal_flag(spark: SparkSession, source_dir: str) -> DataFrame:
+    labs = cleanse.fill_missing(
+        cleanse.clean_strings(_x(spark, source_dir).lab_tests, ["test_result"]), {"test_result": "PENDING"}
+    )
+    return labs.select("run_date", "line_no", "test_result", measures.abnormal_flag("test_result").alias("is_abnormal"))
+
+
+def billing_measures(spark: SparkSession, source_dir: str) -> DataFrame:
+    x = _x(spark, source_dir)
+    claims = latest(x.claims_and_billing, specs.CLAIMS)
+    denials = latest(x.denials, specs.DENIALS)
+    denied = denials.where(F.col("claim_id").isNotNull()).groupBy("claim_id").agg(
+        F.sum("denied_amount").alias("denied_amount")
+    )
+    df = claims.join(denied, "claim_id", "left").withColumn(
+        "denied_amount", F.coalesce(F.col("denied_amount"), F.lit(0)).cast("decimal(18,2)")
+    )
+    billed, paid = F.col("billed_amount"), F.col("paid_amount")
+    return df.select(
+        "billing_id",
+        "denied_amount",
+        measures.percent_of("paid_amount", "billed_amount").alias("collection_rate"),
+        measures.percent_of("denied_amount", "billed_amount").alias("denial_rate"),
+        (billed - paid - F.col("denied_amount")).cast("decimal(18,2)").alias("outstanding_amount"),
+    )
+
+
+def orphan_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    x = _x(spark, source_dir)
+    known = x.encounters.select(clean_key("encounter_id").alias("encounter_id")).where(
+        F.col("encounter_id").isNotNull()
+    ).distinct()
+    claims = x.claims_and_billing.select(
+        "billing_id", clean_key("encounter_id").alias("encounter_id"), "run_date", "line_no"
+    ).where(F.col("encounter_id").isNotNull())
+    return claims.join(known, "encounter_id", "left_anti").select("billing_id", "encounter_id", "run_date", "line_no")
+
+
+def high_water_mark(spark: SparkSession, source_dir: str, cutoff: dt.date = dt.date(2025, 3, 31)) -> DataFrame:
+    claims = _x(spark, source_dir).claims_and_billing
+    target = claims.where(F.col("run_date") <= F.lit(cutoff))
+    return select_ops.high_water_mark(claims, target, "run_date").select("billing_id", "run_date", "line_no")
+
+
+def trailing_days(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF, days: int = 30) -> DataFrame:
+    enc = latest(_x(spark, source_dir).encounters, specs.ENCOUNTERS)
+    return select_ops.trailing_days(enc, "visit_date", as_of, days).select("encounter_id", "visit_date")
+
+
+def change_detection(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Newest patient snapshot labelled new / changed / unchanged against the dimension before it."""
+    star = Star(_x(spark, source_dir))
+    snaps = star.patient_snapshots
+    newest = snaps.agg(F.max("run_date")).first()[0]
+    history = Star.from_snapshots(star, snaps.where(F.col("run_date") < F.lit(newest)))
+    incoming = snaps.where(F.col("run_date") == F.lit(newest)).withColumn(
+        "record_hash", row_digest(list(specs.PATIENTS.columns))
+    )
+    current = history.where("is_current")
+    return scd2_ops.change_detection(current, incoming, ["patient_id"]).select("patient_id", "change_type")
+
+
+def approx_distinct_patients(spark: SparkSession, source_dir: str, rsd: float = 0.01) -> DataFrame:
+    """Approximate distinct patients per department and visit month (HyperLogLog++, ~1% error)."""
+    enc = latest(_x(spark, source_dir).encounters, specs.ENCOUNTERS).where(F.col("visit_date").isNotNull())
+    return enc.groupBy("department", F.trunc("visit_date", "month").alias("month")).agg(
+        F.approx_count_distinct(F.nullif("patient_id", F.lit("")), rsd).alias("patients")
+    )

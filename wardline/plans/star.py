@@ -111,6 +111,15 @@ class Star:
         self.spark = extracts.spark
         self.calendar_years = calendar_years
 
+    def use(self, **tables: DataFrame) -> Star:
+        """Take the given gold tables as built (for example published versions) instead of deriving them.
+
+        Later lookups, such as a fact's dimension keys, then come from these tables.
+        """
+        for name, df in tables.items():
+            self.__dict__[name] = df
+        return self
+
     def bound(self, table: str) -> int:
         """Upper bound on rows of anything derived from one extract."""
         return self.x.row_count(table, batch=specs.EXTRACT_TABLES)
@@ -124,6 +133,17 @@ class Star:
         df = first_per_group(df, ["run_date", "patient_id"], [F.col("line_no").asc()])
         return df.select(*specs.PATIENTS.columns, "run_date")
 
+    def from_snapshots(self, snapshots: DataFrame) -> DataFrame:
+        """Type-2 versions built from the given patient snapshots (for replays and what-ifs)."""
+        return scd2_versions(
+            snapshots,
+            ["patient_id"],
+            list(specs.PATIENTS.columns),
+            "run_date",
+            PATIENT_SCD,
+            row_bound=self.bound("patients"),
+        ).drop("run_date")
+
     @cached_property
     def dim_patient_full(self) -> DataFrame:
         """Every version, with all 16 tracked columns and the state digest."""
@@ -142,7 +162,7 @@ class Star:
 
     @cached_property
     def current_patient_keys(self) -> DataFrame:
-        return self.dim_patient_full.where("is_current").select("patient_id", "patient_key")
+        return self.dim_patient.where("is_current").select("patient_id", "patient_key")
 
     @cached_property
     def dim_provider(self) -> DataFrame:
@@ -151,10 +171,15 @@ class Star:
             *DIM_PROVIDER_COLUMNS
         )
 
+    @staticmethod
+    def dim_diagnosis_flag():
+        """is_chronic from the filled chronic_flag text."""
+        return parse_flag("chronic_flag")
+
     @cached_property
     def dim_diagnosis(self) -> DataFrame:
         rows = latest(self.x.diagnoses, specs.DIAGNOSES, ["diagnosis_code"])
-        rows = rows.withColumn("is_chronic", parse_flag("chronic_flag"))
+        rows = rows.withColumn("is_chronic", self.dim_diagnosis_flag())
         return dense_keys(rows, ["diagnosis_code"], "diagnosis_key", row_bound=self.bound("diagnoses")).select(
             *DIM_DIAGNOSIS_COLUMNS
         )
