@@ -23,6 +23,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries in a folder (empty when it does not exist)."""
     fs, p = _fs(spark, path)
