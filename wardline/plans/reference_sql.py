@@ -110,7 +110,26 @@ WHERE rn = 1 AND drug_name IS NOT NULL
 GROUP BY drug_name ORDER BY prescriptions DESC, drug_name LIMIT 20
 """
 
+TABLE_CENSUS = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*)::BIGINT AS row_count, "
+    f"CASE WHEN count(*) > 0 THEN 'ok' ELSE 'warn' END AS status FROM {t}"
+    for t in (
+        "patients", "encounters", "diagnoses", "procedures", "medications", "lab_tests",
+        "claims_and_billing", "providers", "denials", "run_log",
+    )
+)
+
+SLOW_OPERATIONS = """
+WITH m AS (
+  SELECT log_id, ts, task_id, try(json_extract(metadata, '$.execution_time_seconds')) AS v FROM run_log
+)
+SELECT log_id, ts, task_id, CAST(v AS DOUBLE) AS execution_time FROM m
+WHERE json_type(v) IN ('DOUBLE', 'UBIGINT', 'BIGINT') AND CAST(v AS DOUBLE) > 60
+"""
+
 QUERIES = {
+    "table_census": TABLE_CENSUS,
+    "slow_operations": SLOW_OPERATIONS,
     "total_encounters": TOTAL_ENCOUNTERS,
     "coerce_booleans": COERCE_BOOLEANS,
     "log_errors_by_module": LOG_ERRORS_BY_MODULE,
