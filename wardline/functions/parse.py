@@ -3,7 +3,7 @@
 Every parser is total: text that does not match the expected shape becomes
 null instead of raising, so one bad cell never fails a job. Shapes are checked
 with a regular expression first, so Spark's more lenient casts (which trim,
-accept extra digits and so on) never see an out-of-contract value.
+accept extra digits and so on) never see a value of the wrong shape.
 """
 
 from __future__ import annotations

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of distinct values read to the driver at the last step.
+# Largest number of distinct values read back to the Spark driver at the last step.
 MAX_DISTINCT_READ = 100_000
 RANGES_PER_STEP = 512
 
