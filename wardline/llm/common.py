@@ -79,6 +79,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(lows)
 
 
+def smallest_ids(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Columns ``node`` and ``component_id`` for nodes (node, smallest) under the links (a, b).
+
+    ``smallest`` is the smallest id of the rows that a node stands for, and ``component_id`` the
+    smallest among all nodes that links reach; nulls are passed over.
+    """
+    groups = saved(connected_components(links), "groups")
+    member = nodes.join(groups, "node", "left").select("node", "smallest", F.coalesce("component", "node").alias("group"))
+    ids = saved(member.groupBy("group").agg(F.min("smallest").alias("component_id")), "ids")
+    return saved(member.join(ids, "group").select("node", "component_id"), "components")
+
+
 def label_sample(rows: DataFrame, label: str, text: str, per_label: int) -> DataFrame:
     """At most ``per_label`` rows of each value of ``label``, spread evenly over different texts.
 

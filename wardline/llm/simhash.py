@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.functions import arrow_udf
 
-from wardline.llm.common import connected_components, gathered, saved, spanning_links
+from wardline.llm.common import gathered, saved, smallest_ids, spanning_links
 
 SHINGLE_WORDS = 4
 RADIUS = 4
@@ -132,14 +132,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius:
     """
     rows = saved(docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"),
                              fingerprint_column(F.col("text"), shingle_words).alias("bits")), "fingerprints")
-    smallest = rows.groupBy("bits").agg(F.min("doc_id").alias("smallest"))
-    prints = saved(smallest, "prints")
-    groups = saved(connected_components(fingerprint_links(prints, radius)), "groups")
-    member = prints.join(groups, prints.bits == groups.node, "left").select(
-        "bits", "smallest", F.coalesce("component", "bits").alias("group"))
-    ids = saved(member.groupBy("group").agg(F.min("smallest").alias("component_id")), "ids")
-    named = saved(member.join(ids, "group").select("bits", "component_id"), "named")
-    return rows.join(named, "bits").select("doc_id", "row_key", "bits", "component_id")
+    prints = saved(rows.groupBy("bits").agg(F.min("doc_id").alias("smallest")), "prints")
+    named = smallest_ids(prints.withColumnRenamed("bits", "node"), fingerprint_links(prints, radius))
+    return rows.join(named.withColumnRenamed("node", "bits"), "bits").select("doc_id", "row_key", "bits", "component_id")
 
 
 def keep_one(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
