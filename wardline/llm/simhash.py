@@ -151,7 +151,8 @@ def keep_one(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int =
     keyed = docs.withColumn("__row_key", F.xxhash64("doc_id", "text"))
 
     def of(keys: DataFrame) -> DataFrame:
-        return keyed.join(keys.select(F.col("row_key").alias("__row_key")), "__row_key", "left_semi")
+        # the keys grow with the documents, so both sides are dealt by key at any size
+        return keyed.join(keys.select(F.col("row_key").alias("__row_key")).hint("merge"), "__row_key", "left_semi")
 
     once = of(kept.where("count = 1"))
     repeated = of(kept.where("count > 1")).dropDuplicates(["__row_key"])
