@@ -54,6 +54,8 @@ def value_at_rank(values: DataFrame, rank: int, col: str = "v", max_steps: int =
         rank -= seen
         lo = bounds[b - 1] if b > 0 else lo
         hi = bounds[b] if b < len(bounds) else hi
+    else:
+        raise RuntimeError(f"{max_steps} steps don't narrow {col} down enough")
     seen = 0
     for row in per_value.orderBy(col).toLocalIterator():
         seen += row["count"]

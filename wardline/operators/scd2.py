@@ -19,7 +19,9 @@ import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.functions.hashing import row_digest
@@ -151,16 +153,21 @@ def type1_merge(
 
     Known entities keep their surrogate key, new ones continue after the
     maximum in business-key order, entities not delivered again stay as they were.
+    A null in a key matches a null.
     """
     if existing is None:
         return dense_keys(incoming, list(key_cols), surrogate, row_bound=row_bound)
-    known = existing.select(*key_cols, surrogate)
-    matched = incoming.join(known, list(key_cols), "inner")
-    new = incoming.join(known, list(key_cols), "left_anti")
-    new = dense_keys(new, list(key_cols), surrogate, start=max_key(existing, surrogate), row_bound=row_bound)
-    untouched = existing.join(incoming.select(*key_cols), list(key_cols), "left_anti")
+    def same(other: DataFrame) -> Column:
+        return reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(other[f"__{k}"]) for k in key_cols])
+
+    known = existing.select(*[F.col(k).alias(f"__{k}") for k in key_cols], surrogate)
+    delivered = incoming.select(*[F.col(k).alias(f"__{k}") for k in key_cols])
     cols = [surrogate, *incoming.columns]
-    return matched.select(*cols).unionByName(new.select(*cols)).unionByName(untouched.select(*cols))
+    matched = incoming.join(known, same(known), "inner").select(*cols)
+    new = incoming.join(known, same(known), "left_anti")
+    new = dense_keys(new, list(key_cols), surrogate, start=max_key(existing, surrogate), row_bound=row_bound)
+    untouched = existing.join(delivered, same(delivered), "left_anti")
+    return matched.unionByName(new.select(*cols)).unionByName(untouched.select(*cols))
 
 
 def scd2_from_history(records: DataFrame, key_cols: Sequence[str], date_col: str) -> DataFrame:

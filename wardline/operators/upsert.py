@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def upsert_by_key(target: DataFrame | None, batch: DataFrame, key_cols: Sequence[str]) -> DataFrame:
@@ -26,10 +25,3 @@ def insert_missing(target: DataFrame, batch: DataFrame, key_cols: Sequence[str])
     """Add batch rows whose key is not yet in the target; existing rows never change."""
     new = batch.join(target.select(*key_cols), list(key_cols), "left_anti")
     return target.unionByName(new.select(*target.columns))
-
-
-def applied(runs: DataFrame, log: DataFrame | None, run_col: str = "run_date") -> DataFrame:
-    """Rows of runs not yet recorded in the applied-runs log (replays add nothing)."""
-    if log is None:
-        return runs
-    return runs.join(F.broadcast(log.select(run_col).distinct()), run_col, "left_anti")

@@ -52,28 +52,32 @@ class GoldBuild:
     def read(self, name: str) -> DataFrame | None:
         return self.tables[name].read()
 
-    def mark(self) -> dt.date | None:
-        state = self.read(STATE_TABLE)
-        return None if state is None else state.agg(F.max("run_date")).first()[0]
-
     def _publish(self, name: str, df: DataFrame) -> DataFrame:
         old = self.read(name)
         self.tables[name].publish(df, expect_columns=None if old is None else old.columns)
         return self.read(name)
 
     def build(self, x: Extracts) -> list[dt.date]:
-        """Apply every delivery newer than the mark; returns the run dates applied."""
-        mark = self.mark()
-        dates = self._new_dates(x, mark)
+        """Apply every run date that no earlier build applied, late ones included; returns those dates.
+
+        A late delivery can change any row that looks it up, so facts are derived from all deliveries
+        and merged by key: several builds give the same rows as one, and known rows keep their keys.
+        """
+        dates = self._new_dates(x)
         if not dates:
             return []
         star = Star(x)
-        newer = (lambda df: df) if mark is None else (lambda df: df.where(F.col("run_date") > F.lit(mark)))
 
         # dimensions
         dim_patient = self.read("dim_patient")
-        snaps = newer(star.patient_snapshots)
-        for (d,) in snaps.select("run_date").distinct().orderBy("run_date").collect():
+        snaps = star.patient_snapshots
+        snapshot_dates = [r[0] for r in snaps.select("run_date").distinct().orderBy("run_date").collect()]
+        new_snapshots = [d for d in snapshot_dates if d in set(dates)]
+        if new_snapshots and new_snapshots != snapshot_dates[-len(new_snapshots):]:
+            dim_patient, new_snapshots = None, snapshot_dates  # a snapshot from the past: replay the history
+        if dim_patient is None and not new_snapshots:
+            new_snapshots = dates[:1]  # no snapshot yet: an empty dimension
+        for d in new_snapshots:
             step = scd2_merge(
                 dim_patient, snaps.where(F.col("run_date") == F.lit(d)).drop("run_date"), d,
                 ["patient_id"], list(specs.PATIENTS.columns), PATIENT_SCD, row_bound=star.bound("patients"),
@@ -86,14 +90,14 @@ class GoldBuild:
         }
         built = {}
         for name, (raw, spec, keys, surrogate, cols) in type1.items():
-            incoming = latest_per_key(with_keys(typed(newer(raw), spec), keys), keys)
+            incoming = latest_per_key(with_keys(typed(raw, spec), keys), keys)
             if name == "dim_diagnosis":
                 incoming = incoming.withColumn("is_chronic", star.dim_diagnosis_flag())
             incoming = incoming.select(*[c for c in cols if c != surrogate])
             merged = type1_merge(self.read(name), incoming, keys, surrogate, row_bound=star.bound(raw_name(spec)))
             built[name] = self._publish(name, merged.select(*cols))
         med_keys = ["drug_name", "dosage", "route"]
-        meds = typed(newer(x.medications), specs.MEDICATIONS).where(F.col("drug_name").isNotNull())
+        meds = typed(x.medications, specs.MEDICATIONS).where(F.col("drug_name").isNotNull())
         meds = latest_per_key(meds, med_keys).select(*DIM_MEDICATION_COLUMNS[1:])
         built["dim_medication"] = self._publish(
             "dim_medication",
@@ -106,37 +110,34 @@ class GoldBuild:
 
         # facts, in dependency order, each looking up the tables published before it
         star.use(dim_patient=dim_patient.select(*DIM_PATIENT_COLUMNS), **built)
-        fe = self._merge_fact("fact_encounter", star.fact_encounter_full, ["encounter_id"], "encounter_key", mark)
+        fe = self._merge_fact("fact_encounter", star.fact_encounter_full, ["encounter_id"], "encounter_key")
         star.use(fact_encounter_full=fe)
-        fb = self._merge_fact("fact_billing", star.fact_billing_full, ["billing_id"], "billing_key", mark)
+        fb = self._merge_fact("fact_billing", star.fact_billing_full, ["billing_id"], "billing_key")
         self._merge_fact(
-            "fact_lab_test", star.fact_lab_test_full, list(specs.EVENT_KEYS["lab_tests"]), "lab_test_key", mark
+            "fact_lab_test", star.fact_lab_test_full, list(specs.EVENT_KEYS["lab_tests"]), "lab_test_key"
         )
         star.use(fact_billing_full=fb)
-        self._merge_fact("fact_denial", star.fact_denial_full, ["denial_id"], "denial_key", mark)
+        self._merge_fact("fact_denial", star.fact_denial_full, ["denial_id"], "denial_key")
 
         done = self.spark.createDataFrame([(d,) for d in dates], "run_date date")
         old = self.read(STATE_TABLE)
         self._publish(STATE_TABLE, done if old is None else old.unionByName(done))
         return dates
 
-    def _merge_fact(
-        self, name: str, rows: DataFrame, keys: list[str], surrogate: str, mark: dt.date | None
-    ) -> DataFrame:
-        """Upsert the fact rows loaded after the mark; keys stay stable for known entities."""
-        if mark is not None:
-            rows = rows.where(F.col("load_date") > F.lit(mark))
+    def _merge_fact(self, name: str, rows: DataFrame, keys: list[str], surrogate: str) -> DataFrame:
+        """Upsert the fact rows; keys stay stable for known entities."""
         cols = rows.columns
         incoming = rows.drop(surrogate)
         merged = type1_merge(self.read(name), incoming, keys, surrogate)
         return self._publish(name, merged.select(*cols))
 
-    def _new_dates(self, x: Extracts, mark: dt.date | None) -> list[dt.date]:
+    def _new_dates(self, x: Extracts) -> list[dt.date]:
         dates = reduce(
             lambda a, b: a.unionByName(b), [x.table(t).select("run_date") for t in specs.EXTRACT_TABLES]
         ).distinct()
-        if mark is not None:
-            dates = dates.where(F.col("run_date") > F.lit(mark))
+        state = self.read(STATE_TABLE)
+        if state is not None:
+            dates = dates.join(state, "run_date", "left_anti")
         return sorted(r[0] for r in dates.collect())
 
     def census(self) -> DataFrame:

@@ -7,6 +7,7 @@ session). Each job takes ``(spark, source_dir)``.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -279,7 +280,7 @@ def financial_issues(fact_billing: DataFrame) -> DataFrame:
     recomputed = paid.cast("double") / billed.cast("double") * 100.0
     mismatch = (billed > 0) & paid.isNotNull() & (F.abs(rate.cast("double") - recomputed) > 0.01)
     totals = fact_billing.agg(
-        F.count_if(paid > billed + F.lit(0.01)).alias("paid_exceeds_billed"),
+        F.count_if(paid > billed + F.lit(Decimal("0.01"))).alias("paid_exceeds_billed"),
         F.count_if(mismatch).alias("rate_mismatch"),
     )
     return totals.selectExpr("stack(2, 'paid_exceeds_billed', paid_exceeds_billed, 'rate_mismatch', rate_mismatch) as (issue_type, invalid_count)")
@@ -299,7 +300,7 @@ def billing_checks() -> list[q.RowCheck]:
         q.predicate("encounter_id_null", F.col("encounter_id").isNull(), "encounter_id"),
         q.predicate("billed_negative", billed < 0, "billed_amount"),
         q.predicate("paid_negative", paid < 0, "paid_amount"),
-        q.predicate("paid_exceeds_billed", paid > billed + F.lit(0.01), "paid_amount"),
+        q.predicate("paid_exceeds_billed", paid > billed + F.lit(Decimal("0.01")), "paid_amount"),
         q.predicate("amount_unparseable", unparseable, "billed_amount"),
     ]
 
@@ -405,7 +406,7 @@ def quality_alerts(results: DataFrame, raised_at: dt.datetime | None = None) ->
     ).select(
         F.concat(F.col("layer"), F.lit("_validation_checkpoint")).alias("checkpoint_name"),
         F.lit("CRITICAL").alias("severity"),
-        F.lit(raised_at or dt.datetime(1970, 1, 1)).cast("timestamp").alias("raised_at"),
+        (F.current_timestamp() if raised_at is None else F.lit(raised_at)).cast("timestamp").alias("raised_at"),
         "failed_suites",
     )
 

@@ -82,6 +82,8 @@ class VersionedTable:
         """
         if expect_columns is not None and list(df.columns) != list(expect_columns):
             raise ValueError(f"schema of {self.name} changed: {df.columns} != {expect_columns}")
-        nxt = (self.current_version() or 0) + 1
+        # an interrupted write leaves an incomplete version behind, whose number isn't used again
+        begun = [int(name[2:]) for name in list_names(self.spark, self.path) if name.startswith("v=")]
+        nxt = max(begun, default=0) + 1
         df.write.mode("errorifexists").parquet(f"{self.path}/v={nxt}")
         return nxt
