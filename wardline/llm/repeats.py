@@ -202,8 +202,10 @@ def removed_bytes(docs: DataFrame, text: str = "text") -> DataFrame:
     The other columns of ``docs`` are kept and followed by ``kept`` (binary), ``n_bytes``,
     ``n_removed`` and ``n_spans``. Matches never cross documents; windows are judged on the texts as
     they came. A null text is empty, texts shorter than a window stay, and copies of a longer text go
-    altogether.
+    altogether. Columns of ``docs`` with the name of an added one are replaced.
     """
+    added = ["kept", "n_bytes", "n_removed", "n_spans"]
+
     @arrow_udf("kept binary, n_bytes long, n_removed long, n_spans long")
     def remove(packed: pa.Array, spans: pa.Array) -> pa.Array:
         rows = []
@@ -220,9 +222,9 @@ def removed_bytes(docs: DataFrame, text: str = "text") -> DataFrame:
             rows.append((b"".join([*kept, raw[end:]]), len(raw), removed, count))
         return pa.StructArray.from_arrays(
             [pa.array(column, kind) for column, kind in zip(zip(*rows) if rows else [[]] * 4, (pa.binary(), *[pa.int64()] * 3))],
-            ["kept", "n_bytes", "n_removed", "n_spans"])
+            added)
 
-    return repeated_spans(docs, text).select("row.*", remove("packed", "spans").alias("found")).select("*", "found.*").drop("found")
+    return repeated_spans(docs.drop(*added), text).select("row", remove("packed", "spans").alias("found")).select("row.*", "found.*")
 
 
 def repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:

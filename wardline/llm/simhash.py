@@ -61,6 +61,7 @@ def tree_links(bucket: np.ndarray, bits: np.ndarray, in_tree: np.ndarray, asks:
     of a group becomes a node, and the others go on to its child for their distance to it. The rows
     that ``asks`` marks then descend, following only children within ``radius`` of their distance.
     """
+    signed, bits = bits, bits.view(np.uint64)  # the number of ones in a signed number is that of its absolute value
     rows = np.flatnonzero(in_tree)
     buckets, first, group = np.unique(bucket[rows], return_index=True, return_inverse=True)
     roots = rows[first]
@@ -86,7 +87,7 @@ def tree_links(bucket: np.ndarray, bits: np.ndarray, in_tree: np.ndarray, asks:
             distance = np.bitwise_count(bits[query] ^ bits[node]).astype(np.int64)
             near = (distance <= radius) & (distance > 0)
             if near.any():
-                yield bits[query[near]], bits[node[near]]
+                yield signed[query[near]], signed[node[near]]
             low = np.searchsorted(edge, node * 65 + np.maximum(distance - radius, 0))
             many = np.searchsorted(edge, node * 65 + np.minimum(distance + radius, 64), "right") - low
             query = np.repeat(query, many)
