@@ -8,6 +8,8 @@ ones, and whoever holds the key can undo it. Everything runs as Spark SQL functi
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 ROUNDS = 8
@@ -30,6 +32,11 @@ CALENDAR = 189 * 773
 CALENDAR_START = "1800-01-01"
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out once, however often ``use`` or a lambda in it names it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _digest(key: str, *parts: Column) -> Column:
     return F.sha2(F.concat_ws("|", F.lit(key), *[part.cast("string") for part in parts]), 256)
 
@@ -75,8 +82,8 @@ def _digits(value: Column) -> Column:
 
 def _refill(value: Column, digits: Column) -> Column:
     """``value`` with its digits replaced by ``digits``, in order."""
-    filled = F.transform(F.split(value, ""), lambda c, i: F.when(
-        c.rlike(r"\d"), F.substring(digits, F.length(_digits(F.substring(value, F.lit(1), i + 1))), F.lit(1))).otherwise(c))
+    filled = _once(digits, lambda new: F.transform(F.split(value, ""), lambda c, i: F.when(
+        c.rlike(r"\d"), F.substring(new, F.length(_digits(F.substring(value, F.lit(1), i + 1))), F.lit(1))).otherwise(c)))
     return F.array_join(filled, "")
 
 
@@ -111,8 +118,9 @@ def _social(value: Column, key: str) -> Column:
 def _address(value: Column, key: str) -> Column:
     part = [F.split(value, r"\.")[k].cast("long") for k in range(4)]
     number = permute_number(part[0] * (1 << 24) + part[1] * (1 << 16) + part[2] * 256 + part[3], 1 << 16, 1 << 16, key)
-    new = F.transform(F.array(F.lit(24), F.lit(16), F.lit(8), F.lit(0)),
-                      lambda k: (F.floor(number / F.pow(F.lit(2), k)) % 256).cast("long").cast("string"))
+    new = _once(number, lambda n: F.transform(
+        F.array(F.lit(24), F.lit(16), F.lit(8), F.lit(0)),
+        lambda k: (F.floor(n / F.pow(F.lit(2), k)) % 256).cast("long").cast("string")))
     return F.when(F.greatest(*part) < 256, F.array_join(new, ".")).otherwise(value)
 
 
