@@ -128,6 +128,30 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert spark.range(n).select(pseudonyms.permute_number(F.col("id"), 189, 773, "k")).distinct().count() == n
 
 
+def test_pseudonyms_of_dates_and_numbers_are_permutations(spark):
+    days = spark.range(146_097).select(F.expr("date_add(date'1800-01-01', cast(id as int))").alias("day"))
+    month_first = days.where("day(day) > 12").select(F.date_format("day", "MM/dd/yyyy").alias("t"))
+    dates = month_first.union(days.select(F.date_format("day", "dd/MM/yyyy").alias("t")))
+    new = dates.select(pseudonyms.pseudonymise(F.col("t"), "secret").alias("t"))
+    assert new.exceptAll(dates).isEmpty() and new.count() == dates.count()
+    # made up for the test: counted numbers, given to nobody on purpose
+    numbers = spark.range(20_000).selectExpr(
+        "format_string('%03d-%02d-%04d', cast(id % 665 + 1 as int), cast(id % 99 + 1 as int), cast(id % 9999 + 1 as int)) as t")
+    new = numbers.select(pseudonyms.pseudonymise(F.col("t"), "secret").alias("n")).distinct()
+    assert new.count() == numbers.distinct().count()
+    assert new.where(~F.col("n").rlike(r"^(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}$")).isEmpty()
+
+
+def test_telephone_numbers_stay_linked_across_notations(spark):
+    # made up for the test, from the range kept for fiction
+    texts = ["+1 212 555 0123", "+12125550123", "(212) 555-0123", "+44 20 7946 0123", "+442079460123"]
+    new = [r[0] for r in spark.createDataFrame([(t,) for t in texts], "t string").select(
+        pseudonyms.pseudonymise(F.col("t"), "secret")).collect()]
+    digits = ["".join(c for c in t if c.isdigit()) for t in new]
+    assert digits[0] == digits[1] == "1" + digits[2] != "12125550123"
+    assert digits[3] == digits[4] != "442079460123" and digits[3].startswith("44")
+
+
 def test_poisson_copies_follow_the_rates(spark):
     docs = spark.range(6_000).select(F.col("id").alias("doc_id"), F.lit("text").alias("text"),
                                      F.when(F.col("id") < 4_000, "big").otherwise("small").alias("source"))
