@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from wardline.llm import common, decontaminate, language, mixture, packing, ppm, pseudonyms, repeats, simhash, toxicity, vectors
@@ -53,7 +54,10 @@ def test_fingerprint_links_match_all_pairs(spark):
         assert groups(signed, [tuple(r) for r in links.collect()]) == groups(signed, near)
 
 
-def test_vector_links_match_all_pairs(spark):
+@pytest.mark.parametrize("per_cell", [4_000, 25])
+def test_vector_links_match_all_pairs(spark, monkeypatch, per_cell):
+    monkeypatch.setattr(vectors, "VECTORS_PER_CELL", per_cell)
+    monkeypatch.setattr(vectors, "BLOCK_ROWS", per_cell)
     rng = np.random.default_rng(3)
     base = rng.normal(size=(60, 16))
     rows = [base[k % 60] + rng.normal(size=16) * rng.choice([0, .1, .3]) for k in range(400)]

@@ -25,11 +25,9 @@ def gathered(batches: Iterable[pa.RecordBatch], names: list[str]) -> dict[str, n
             if parts else np.empty(0, np.int64) for name in names}
 
 
-def spanning_links(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """As few links as connect what the links (a, b) connect: each node with its group's smallest."""
-    nodes, at = np.unique(np.concatenate([a, b]), return_inverse=True)
-    left, right = at[: len(a)], at[len(a):]
-    label = np.arange(len(nodes))
+def group_labels(left: np.ndarray, right: np.ndarray, many: int) -> np.ndarray:
+    """For each of ``many`` numbered nodes the smallest that the links (left, right) reach."""
+    label = np.arange(many)
     while True:
         low = np.minimum(label[left], label[right])
         after = label.copy()
@@ -38,8 +36,14 @@ def spanning_links(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray
             np.minimum.at(after, side, low)
         after = after[after]
         if np.array_equal(after, label):
-            break
+            return label
         label = after
+
+
+def spanning_links(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """As few links as connect what the links (a, b) connect: each node with its group's smallest."""
+    nodes, at = np.unique(np.concatenate([a, b]), return_inverse=True)
+    label = group_labels(at[: len(a)], at[len(a):], len(nodes))
     linked = label != np.arange(len(nodes))
     return nodes[linked], nodes[label[linked]]
 

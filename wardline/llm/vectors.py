@@ -1,9 +1,10 @@
 """Near-duplicate vectors by spherical k-means cells and blocked cosine products.
 
 Each vector has a home in the cell of its nearest centre and visits the cells whose centres are
-almost as near. Products are taken between the homes and all vectors of a cell, so links across a
-border are found, too. Equal vectors are compared once, and crowded cells are cut into blocks that
-meet in tasks of their own.
+almost as near. Products are taken between the homes and all vectors of a cell. Of two linked vectors
+with different homes at least one is near enough to the border to visit the other, which finds the
+link for both. Equal vectors are compared once, and crowded cells are cut into blocks that meet in
+tasks of their own.
 """
 
 from __future__ import annotations
@@ -14,16 +15,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from wardline.llm.common import gathered, saved, smallest_ids, spanning_links
+from wardline.llm.common import gathered, group_labels, saved, smallest_ids, spanning_links
 
 COSINE = 0.9
 #: The centres are fitted on at most so many vectors.
 FITTED_VECTORS = 20_000
 VECTORS_PER_CELL = 4_000
 MOST_CELLS = 1_024
-#: A vector visits a cell if a neighbour within the threshold could have its home there, unless the
-#: neighbour lies more than so many standard deviations off a random direction. The square root of the
-#: number of dimensions leaves no exception, but makes most vectors visit most cells.
+#: Links across a border are found unless they point straight over it, by more than so many standard
+#: deviations of a random direction. The square root of the number of dimensions leaves no exception,
+#: but makes vectors visit more cells.
 DEVIATIONS = 4.0
 BLOCK_ROWS = 2_000
 
@@ -52,26 +53,50 @@ def fit_centres(rows: np.ndarray, cells: int, passes: int = 15) -> np.ndarray:
 
 
 def cells_of(rows: np.ndarray, centres: np.ndarray, cosine: float, deviations: float) -> tuple[np.ndarray, np.ndarray]:
-    """For unit rows: the home cell of each, and whether it is in each cell at all."""
+    """For unit rows: the home cell of each, and whether it is in each cell at all.
+
+    Two linked vectors lie at most ``sqrt(2 - 2 * cosine)`` apart. If the border between their homes
+    runs between them, one of them is within half of that.
+    """
     near = rows @ centres.T
     home = near.argmax(1)
     apart = np.sqrt(np.maximum(2 - 2 * centres @ centres.T, 0))[home]
-    reach = np.sqrt(1 - cosine**2) * min(1.0, deviations / np.sqrt(rows.shape[1]))
-    return home, cosine * (near[np.arange(len(rows)), home][:, None] - near) <= reach * apart + 1e-12
+    reach = np.sqrt(2 - 2 * cosine) / 2 * min(1.0, deviations / np.sqrt(rows.shape[1]))
+    inside = near[np.arange(len(rows)), home][:, None] - near <= reach * apart + 1e-9
+    inside[np.arange(len(rows)), home] = True
+    return home, inside
+
 
+def connecting_links(close: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and columns of a few links that connect what all links of a matrix connect."""
+    rows, columns = np.flatnonzero(close.any(1)), np.flatnonzero(close.any(0))
+    a = np.concatenate([rows, close[:, columns].argmax(0)])
+    b = np.concatenate([close[rows].argmax(1), columns])
+    label = group_labels(a, b + len(close), sum(close.shape))
+    more_a, more_b = np.nonzero(close & (label[: len(close), None] != label[len(close):]))
+    return np.concatenate([a, more_a]), np.concatenate([b, more_b])
 
-def link_block(homes: np.ndarray, others: np.ndarray, home_keys: np.ndarray, other_keys: np.ndarray,
-               copies: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Links of each home to the others of a block, copies counted, and links that connect them."""
-    close = (homes @ others.T >= cosine) & (home_keys[:, None] != other_keys)
-    a, b = np.nonzero(close)
-    return close @ copies, *spanning_links(home_keys[a], other_keys[b])
+
+def link_block(homes: dict[str, np.ndarray], others: dict[str, np.ndarray], cosine: float) -> tuple[np.ndarray, ...]:
+    """Links of the vectors at home in a cell to others in it.
+
+    Both sides have ``rows``, ``node``, ``copies``, ``home`` and ``visits`` (whether in each cell).
+    Returns how many links each home and each other has, copies counted, and links that connect them.
+    A link counts for the other one here only if it isn't found in the other one's home, too.
+    """
+    close = (homes["rows"] @ others["rows"].T >= cosine) & (homes["node"][:, None] != others["node"])
+    only_here = close & ~homes["visits"][:, others["home"]]
+    a, b = connecting_links(close)
+    # whole numbers in doubles are exact here, and their products are fast
+    return ((close @ others["copies"].astype(np.float64)).astype(np.int64),
+            (homes["copies"].astype(np.float64) @ only_here).astype(np.int64),
+            *spanning_links(homes["node"][a], others["node"][b]))
 
 
 def vector_links(vectors: DataFrame, cosine: float = COSINE, deviations: float = DEVIATIONS) -> DataFrame:
     """Links between distinct vectors (node, vector, copies), all of one length.
 
-    Rows with ``b`` null count: ``a`` has ``links`` links, copies of its neighbours included. The
+    Rows with ``b`` null count: ``a`` has ``links`` links more, copies of its neighbours included. The
     other rows are links (a, b) that connect what links connect.
     """
     spark = vectors.sparkSession
@@ -89,10 +114,13 @@ def vector_links(vectors: DataFrame, cosine: float = COSINE, deviations: float =
             rows = unit_rows(flat.reshape(batch.num_rows, -1))
             home, inside = cells_of(rows, shared.value, cosine, deviations)
             row, cell = np.nonzero(inside)
+            visits = pa.array([bits.tobytes() for bits in np.packbits(inside, axis=1)], pa.binary())
             yield pa.RecordBatch.from_arrays(
-                [batch["node"].take(pa.array(row)), pa.array(cell.astype(np.int32)), pa.array(home[row] == cell)], ["node", "cell", "at_home"])
+                [batch["node"].take(pa.array(row)), pa.array(cell.astype(np.int32)), pa.array(home[row].astype(np.int32)),
+                 visits.take(pa.array(row))], ["node", "cell", "home", "visits"])
 
-    places = saved(vectors.select("node", "vector").mapInArrow(assign, "node long, cell int, at_home boolean"), "cells")
+    places = saved(vectors.select("node", "vector").mapInArrow(
+        assign, "node long, cell int, home int, visits binary").withColumn("at_home", F.expr("cell = home")), "cells")
     sizes = saved(places.groupBy("cell").agg(
         F.ceil(F.sum(F.col("at_home").cast("int")) / BLOCK_ROWS).cast("int").alias("home_blocks"),
         F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks")), "sizes")
@@ -103,31 +131,40 @@ def vector_links(vectors: DataFrame, cosine: float = COSINE, deviations: float =
     placed = places.join(F.broadcast(sizes), "cell").join(vectors, "node")  # no more sizes than cells
     homes = placed.where("at_home").select(
         "cell", block("home_blocks").alias("i"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("j"),
-        F.lit(True).alias("asks"), "node", "vector", "copies")
+        F.lit(True).alias("asks"), "node", "vector", "copies", "home", "visits")
     others = placed.where("home_blocks > 0").select(
         "cell", F.explode(F.sequence(F.lit(0), F.col("home_blocks") - 1)).alias("i"), block("blocks").alias("j"),
-        F.lit(False).alias("asks"), "node", "vector", "copies")
+        F.lit(False).alias("asks"), "node", "vector", "copies", "home", "visits")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = list(batches)
-        column = gathered(parts, ["meeting", "asks", "node", "copies"])
+        column = gathered(parts, ["meeting", "asks", "node", "copies", "home"])
         if not len(column["node"]):
             return
         flat = np.concatenate([part["vector"].flatten().to_numpy(zero_copy_only=False) for part in parts])
         flat = flat.reshape(len(column["node"]), -1)
+        bits = np.frombuffer(b"".join(value for part in parts for value in part["visits"].to_pylist()), np.uint8)
+        bits = bits.reshape(len(flat), -1)
+
+        def side(own: np.ndarray) -> dict[str, np.ndarray]:
+            return {"rows": unit_rows(flat[own].astype(np.float64)), "visits": np.unpackbits(bits[own], axis=1).astype(bool),
+                    **{name: column[name][own] for name in ("node", "copies", "home")}}
+
         order = np.argsort(column["meeting"], kind="stable")
         for own in np.split(order, np.flatnonzero(np.diff(column["meeting"][order])) + 1):
             asks = column["asks"][own].astype(bool)
-            rows = unit_rows(flat[own].astype(np.float64))
-            nodes = column["node"][own]
-            links, a, b = link_block(rows[asks], rows[~asks], nodes[asks], nodes[~asks], column["copies"][own][~asks], cosine)
-            some = links > 0
+            homes, others = side(own[asks]), side(own[~asks])
+            if not (len(homes["node"]) and len(others["node"])):
+                continue
+            counts, other_counts, a, b = link_block(homes, others, cosine)
+            nodes, links = np.concatenate([homes["node"], others["node"]]), np.concatenate([counts, other_counts])
+            nodes, links = nodes[links > 0], links[links > 0]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([nodes[asks][some], a])),
-                 pa.array(np.concatenate([np.zeros(some.sum(), np.int64), b]), mask=np.arange(some.sum() + len(b)) < some.sum()),
-                 pa.array(np.concatenate([links[some], np.zeros(len(b), np.int64)]).astype(np.int64))], ["a", "b", "links"])
+                [pa.array(np.concatenate([nodes, a])),
+                 pa.array(np.concatenate([np.zeros(len(nodes), np.int64), b]), mask=np.arange(len(nodes) + len(b)) < len(nodes)),
+                 pa.array(np.concatenate([links, np.zeros(len(b), np.int64)]))], ["a", "b", "links"])
 
-    meetings = homes.union(others).select(F.xxhash64("cell", "i", "j").alias("meeting"), "asks", "node", "vector", "copies")
+    meetings = homes.union(others).select(F.xxhash64("cell", "i", "j").alias("meeting"), "asks", "node", "vector", "copies", "home", "visits")
     return meetings.repartition("meeting").mapInArrow(compare, "a long, b long, links long")
 
 
