@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from wardline.operators import aggregate, quality as q
 from wardline.operators.cleanse import deduplicate
 from wardline.operators.keys import dense_keys
+from wardline.operators.select import head_rows
+from wardline.plans import hospital
 
 
 def test_dedup_modes(spark):
@@ -60,3 +62,16 @@ def test_range_check_mostly(spark):
     df = spark.createDataFrame([(1,)] * 19 + [(-1,)] + [(None,)] * 5, "v int")
     r = q.run_row_checks(df, "t", [q.in_range("v", 0, None, 0.95)]).first()
     assert (r.element_count, r.unexpected_count, r.unexpected_percent, r.success) == (20, 1, 5.0, True)
+
+
+def test_head_rows_follow_file_order(spark):
+    first, second = dt.date(2025, 1, 1), dt.date(2025, 1, 2)
+    rows = [(first, 3, "c"), (first, 1, "a"), (first, 1, "a"), (first, 2, "b"), (second, 9, None)]
+    got = head_rows(spark.createDataFrame(rows, "run_date date, line_no bigint, v string"), 3).collect()
+    assert sorted((r.run_date, r.position, r.line_no, r.v) for r in got) == [
+        (first, 1, 1, "a"), (first, 2, 1, "a"), (first, 3, 2, "b"), (second, 1, 9, None)]
+
+
+def test_dashboard_jobs_take_parameters(spark, small):
+    assert hospital.top_departments(spark, small, k=2).count() == 2
+    assert hospital.total_billed(spark, small, days=30).first()[0] < hospital.total_billed(spark, small).first()[0]

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,9 +20,8 @@ from pyspark.sql import functions as F
 from wardline.functions.hashing import row_digest
 from wardline.functions.text import col_of
 
-# Rows numbered by one window task; a table up to this size is one bucket.
+# Rows numbered by one window task, on average; the number of buckets grows with the table.
 ROWS_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 4096
 SAMPLES_PER_BUCKET = 40
 
 
@@ -51,6 +51,15 @@ def _bucket_of(sk: Column, bounds: list[str]) -> Column:
     return tree(0, len(bounds))
 
 
+def _bounds(keys: DataFrame, rows: int, buckets: int) -> list[str]:
+    """Different keys that cut a one-column table into about equal buckets, from a sorted sample."""
+    if buckets <= 1:
+        return []
+    fraction = min(1.0, SAMPLES_PER_BUCKET * buckets / rows)
+    sample = [r[0] for r in keys.sample(fraction=fraction, seed=7).orderBy(keys.columns[0]).collect()]
+    return sorted({sample[(i * len(sample)) // buckets] for i in range(1, buckets)}) if sample else []
+
+
 def dense_keys(
     df: DataFrame,
     order_cols: Sequence[str | Column],
@@ -62,28 +71,16 @@ def dense_keys(
     """Add ``key_col`` = start + 1..n in the order of ``order_cols`` (ascending, nulls first).
 
     ``row_bound`` is an upper bound on the rows of ``df`` known to the caller
-    (for example the row count of the files it was derived from); when it is
-    small enough the table is numbered as one bucket without counting it first.
+    (for example the row count of the files it was derived from); a bound
+    within one bucket saves counting the table first.
     """
     sk_name, bucket_name, rn_name = "__sort_key", "__bucket", "__rn"
     tagged = df.withColumn(sk_name, sort_key(order_cols))
     n = row_bound if row_bound is not None and row_bound <= rows_per_bucket else df.count()
-    if n <= rows_per_bucket:
-        bucket = F.lit(0)
-        offsets: list[int] = [0]
-    else:
-        buckets = min(MAX_BUCKETS, math.ceil(n / rows_per_bucket))
-        fraction = min(1.0, SAMPLES_PER_BUCKET * buckets / n)
-        sample = [r[0] for r in tagged.select(sk_name).sample(fraction=fraction, seed=7).orderBy(sk_name).collect()]
-        bounds = sorted({sample[(i * len(sample)) // buckets] for i in range(1, buckets)}) if sample else []
-        bucket = _bucket_of(F.col(sk_name), bounds)
-        counts = dict(
-            tagged.select(bucket.alias(bucket_name)).groupBy(bucket_name).count().collect()
-        )
-        offsets, running = [], 0
-        for b in range(len(bounds) + 1):
-            offsets.append(running)
-            running += counts.get(b, 0)
+    bounds = _bounds(tagged.select(sk_name), n, math.ceil(n / rows_per_bucket))
+    bucket = _bucket_of(F.col(sk_name), bounds)
+    counts = dict(tagged.select(bucket.alias(bucket_name)).groupBy(bucket_name).count().collect()) if bounds else {}
+    offsets = [0, *accumulate(counts.get(b, 0) for b in range(len(bounds)))]
     w = Window.partitionBy(bucket_name).orderBy(sk_name)
     offset = F.element_at(F.array(*[F.lit(o) for o in offsets]), F.col(bucket_name) + 1)
     return (

@@ -22,6 +22,15 @@ def first_per_group(df: DataFrame, group_cols: Sequence[str], order: Sequence[Co
     return df.withColumn(rn, F.row_number().over(w)).where(F.col(rn) == 1).drop(rn)
 
 
+def head_rows(df: DataFrame, n: int, run_col: str = "run_date", pos_col: str = "line_no") -> DataFrame:
+    """The first ``n`` rows of each delivery in file order, numbered from 1 in ``position``.
+
+    As in ``first_per_group``, map tasks forward no more than ``n`` rows per delivery.
+    """
+    w = Window.partitionBy(run_col).orderBy(F.col(pos_col).asc())
+    return df.withColumn("position", F.row_number().over(w)).where(F.col("position") <= n)
+
+
 def latest_per_key(
     df: DataFrame, key_cols: Sequence[str], run_col: str = "run_date", pos_col: str = "line_no"
 ) -> DataFrame:

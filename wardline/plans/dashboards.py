@@ -16,16 +16,11 @@ from pyspark.sql import functions as F
 
 from wardline.functions.measures import percent_of
 from wardline.operators.select import slice_rows, trailing_days
-from wardline.operators.aggregate import distinct_count_by
 from wardline.plans.star import Star
 
 AS_OF = dt.date(2025, 6, 30)
 
 
-def _distinct_patients(df: DataFrame, group_col: str, name: str = "patients") -> DataFrame:
-    return distinct_count_by(df.where(F.col("patient_key").isNotNull()), group_col, ["patient_key"], name)
-
-
 def _share(grouped: DataFrame, count_col: str) -> DataFrame:
     total = F.sum(count_col).over(Window.partitionBy())
     return grouped.withColumn("share_percent", F.col(count_col) * F.lit(100.0) / total)
@@ -60,10 +55,8 @@ def daily_admissions(star: Star, as_of: dt.date = AS_OF, days: int = 30) -> Data
 
 
 def top_departments(star: Star, k: int = 10) -> DataFrame:
-    per = _distinct_patients(star.fact_encounter, "department")
-    # Departments with encounters but no known patient still count, with 0.
-    depts = star.fact_encounter.select("department").distinct()
-    per = depts.join(per, "department", "left").select("department", F.coalesce("patients", F.lit(0)).alias("patients"))
+    # Departments with encounters but no known patient count, too, with 0.
+    per = star.fact_encounter.groupBy("department").agg(F.count_distinct("patient_key").alias("patients"))
     return per.orderBy(F.col("patients").desc(), F.col("department").asc_nulls_last()).limit(k)
 
 
@@ -217,10 +210,8 @@ def readmission_heatmap(star: Star, k: int = 10) -> DataFrame:
 def chronic_conditions(star: Star) -> DataFrame:
     dims = star.dim_diagnosis.where(F.col("is_chronic")).select("diagnosis_key", "diagnosis_description")
     df = star.fact_encounter.join(dims, "diagnosis_key", "inner")
-    encounters = df.groupBy("diagnosis_description").agg(F.count(F.lit(1)).alias("encounters"))
-    patients = _distinct_patients(df, "diagnosis_description")
-    out = encounters.join(patients, "diagnosis_description", "left").select(
-        "diagnosis_description", F.coalesce("patients", F.lit(0)).alias("patients"), "encounters"
+    out = df.groupBy("diagnosis_description").agg(
+        F.count_distinct("patient_key").alias("patients"), F.count(F.lit(1)).alias("encounters")
     )
     return out.orderBy(F.col("patients").desc(), F.col("diagnosis_description").asc_nulls_last())
 
@@ -234,22 +225,19 @@ def _with_provider(star: Star) -> DataFrame:
 
 
 def provider_patient_volume(star: Star, k: int = 20) -> DataFrame:
-    df = _with_provider(star)
-    encounters = df.groupBy("name").agg(F.count(F.lit(1)).alias("encounters"))
-    patients = _distinct_patients(df, "name")
-    out = encounters.join(patients, "name", "left").select(
-        "name", F.coalesce("patients", F.lit(0)).alias("patients"), "encounters"
+    out = _with_provider(star).groupBy("name").agg(
+        F.count_distinct("patient_key").alias("patients"), F.count(F.lit(1)).alias("encounters")
     )
     return out.orderBy(F.col("patients").desc(), F.col("name").asc_nulls_last()).limit(k)
 
 
 def _provider_volume(star: Star) -> DataFrame:
     fe = star.fact_encounter.where(F.col("provider_key").isNotNull())
-    encounters = fe.groupBy("provider_key").agg(F.count(F.lit(1)).alias("encounters"))
-    patients = _distinct_patients(fe, "provider_key")
+    volume = fe.groupBy("provider_key").agg(
+        F.count(F.lit(1)).alias("encounters"), F.count_distinct("patient_key").alias("patients")
+    )
     return (
-        star.dim_provider.join(encounters, "provider_key", "left")
-        .join(patients, "provider_key", "left")
+        star.dim_provider.join(volume, "provider_key", "left")
         .withColumns(
             {
                 "encounters": F.coalesce("encounters", F.lit(0)).cast("bigint"),

@@ -8,6 +8,8 @@ from the small counting jobs that pin surrogate keys.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wardline.plans import dashboards as dash
@@ -66,117 +68,42 @@ def current_patients(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---- dashboards ---------------------------------------------------------------
 
 
-def total_patients(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dash.total_patients(star_of(spark, source_dir))
-
-
-def total_encounters(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dash.total_encounters(star_of(spark, source_dir))
-
-
-def active_providers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dash.active_providers(star_of(spark, source_dir))
-
-
-def daily_admissions(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dash.daily_admissions(star_of(spark, source_dir))
-
-
-def top_departments(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dash.top_departments(star_of(spark, source_dir))
-
-
-def visit_type_mix(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dash.visit_type_mix(star_of(spark, source_dir))
-
-
-def recent_encounters(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dash.recent_encounters(star_of(spark, source_dir))
-
-
-def total_billed(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dash.total_billed(star_of(spark, source_dir))
-
-
-def total_paid(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dash.total_paid(star_of(spark, source_dir))
-
-
-def avg_collection_rate(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dash.avg_collection_rate(star_of(spark, source_dir))
-
-
-def avg_denial_rate(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dash.avg_denial_rate(star_of(spark, source_dir))
-
-
-def daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dash.daily_revenue(star_of(spark, source_dir))
-
-
-def revenue_by_insurer(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dash.revenue_by_insurer(star_of(spark, source_dir))
-
-
-def claim_status_mix(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dash.claim_status_mix(star_of(spark, source_dir))
-
-
-def top_denial_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dash.top_denial_reasons(star_of(spark, source_dir))
-
-
-def top_diagnoses(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dash.top_diagnoses(star_of(spark, source_dir))
-
-
-def top_procedures(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dash.top_procedures(star_of(spark, source_dir))
-
-
-def readmission_heatmap(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dash.readmission_heatmap(star_of(spark, source_dir))
-
-
-def chronic_conditions(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dash.chronic_conditions(star_of(spark, source_dir))
-
-
-def provider_patient_volume(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dash.provider_patient_volume(star_of(spark, source_dir))
-
-
-def experience_vs_volume(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dash.experience_vs_volume(star_of(spark, source_dir))
-
-
-def provider_utilization(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dash.provider_utilization(star_of(spark, source_dir))
-
-
-def provider_avg_stay(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dash.provider_avg_stay(star_of(spark, source_dir))
-
-
-def top_medications(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dash.top_medications(star_of(spark, source_dir))
-
-
-def medication_cost_trend(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dash.medication_cost_trend(star_of(spark, source_dir))
-
-
-def top_prescribers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dash.top_prescribers(star_of(spark, source_dir))
-
-
-def high_cost_medications(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dash.high_cost_medications(star_of(spark, source_dir))
-
-
-def encounter_listing(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dash.encounter_listing(star_of(spark, source_dir))
-
-
-def dashboard_filters(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dash.encounter_slices(star_of(spark, source_dir))
+def over_extracts(metric: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """The dashboard query as a job over landed extracts; its own parameters are passed by name."""
+
+    def job(spark: SparkSession, source_dir: str, **parameters) -> DataFrame:
+        return metric(star_of(spark, source_dir), **parameters)
+
+    job.__name__, job.__doc__ = metric.__name__, metric.__doc__
+    return job
+
+
+total_patients = over_extracts(dash.total_patients)
+total_encounters = over_extracts(dash.total_encounters)
+active_providers = over_extracts(dash.active_providers)
+daily_admissions = over_extracts(dash.daily_admissions)
+top_departments = over_extracts(dash.top_departments)
+visit_type_mix = over_extracts(dash.visit_type_mix)
+recent_encounters = over_extracts(dash.recent_encounters)
+total_billed = over_extracts(dash.total_billed)
+total_paid = over_extracts(dash.total_paid)
+avg_collection_rate = over_extracts(dash.avg_collection_rate)
+avg_denial_rate = over_extracts(dash.avg_denial_rate)
+daily_revenue = over_extracts(dash.daily_revenue)
+revenue_by_insurer = over_extracts(dash.revenue_by_insurer)
+claim_status_mix = over_extracts(dash.claim_status_mix)
+top_denial_reasons = over_extracts(dash.top_denial_reasons)
+top_diagnoses = over_extracts(dash.top_diagnoses)
+top_procedures = over_extracts(dash.top_procedures)
+readmission_heatmap = over_extracts(dash.readmission_heatmap)
+chronic_conditions = over_extracts(dash.chronic_conditions)
+provider_patient_volume = over_extracts(dash.provider_patient_volume)
+experience_vs_volume = over_extracts(dash.experience_vs_volume)
+provider_utilization = over_extracts(dash.provider_utilization)
+provider_avg_stay = over_extracts(dash.provider_avg_stay)
+top_medications = over_extracts(dash.top_medications)
+medication_cost_trend = over_extracts(dash.medication_cost_trend)
+top_prescribers = over_extracts(dash.top_prescribers)
+high_cost_medications = over_extracts(dash.high_cost_medications)
+encounter_listing = over_extracts(dash.encounter_listing)
+dashboard_filters = over_extracts(dash.encounter_slices)

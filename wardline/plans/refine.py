@@ -288,6 +288,13 @@ def orphan_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return claims.join(known, "encounter_id", "left_anti").select("billing_id", "encounter_id", "run_date", "line_no")
 
 
+def head_rows(spark: SparkSession, source_dir: str, n: int = 3) -> DataFrame:
+    """A quick look at what arrived: the first rows of each delivery of encounters, as landed."""
+    return select_ops.head_rows(_x(spark, source_dir).encounters, n).select(
+        "run_date", "position", "line_no", "encounter_id", "patient_id", "visit_date", "status"
+    )
+
+
 def high_water_mark(spark: SparkSession, source_dir: str, cutoff: dt.date = dt.date(2025, 3, 31)) -> DataFrame:
     claims = _x(spark, source_dir).claims_and_billing
     target = claims.where(F.col("run_date") <= F.lit(cutoff))
