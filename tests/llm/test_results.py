@@ -118,6 +118,23 @@ def test_word_model_and_rare_words(spark, monkeypatch):
         assert math.isclose(got[k].base_score, sum(math.log10((counts.get(w, 0) + 1) / (7 + 4 + 1)) for w in words))
 
 
+@pytest.mark.parametrize("most", [3_000_000, 40, 0])
+def test_scores_come_from_the_whole_trie(spark, monkeypatch, most):
+    monkeypatch.setattr(ppm, "MOST_PATHS", most)
+    rng = random.Random(6)
+    texts = [made_up_text(rng, 40) for _ in range(12)] + ["été zzz", ""]
+    counts = Counter()
+    for text in texts[:8]:
+        for path in ppm.paths(ppm.words_of(text)).tolist():
+            for length in range(ppm.ORDER + 1):
+                counts[length, path & ((1 << 8 * (length + 1)) - 1)] += 1
+    length, path = np.array(list(counts)).T
+    trie = ppm.Trie(length, path.astype(np.uint64), np.array(list(counts.values())))
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.score for r in ppm.score_documents(rows, rows.where("doc_id < 8")).collect()}
+    assert all(math.isclose(got[k], trie.score(ppm.paths(ppm.words_of(text)))) for k, text in enumerate(texts))
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     # made up for the test: none of these values belongs to anyone
     texts = ["card 4111111111111111.", "4111-1111-1111-1111", "4111111111111112", "born 2020-02-29", "from 10.0.0.255", "a.b1@x.org"]

@@ -5,9 +5,11 @@ context that the trie knows; if the byte never followed it, an escape leads to t
 byte shorter, where the bytes already ruled out are excluded. Each different byte seen after a context
 gives half a count to its escape.
 
-The counts grow with the corpus and stay in Spark. What is broadcast is bounded: the ``MOST_EDGES``
-commonest edges of the trie and, for the word model that scores are compared with, the counts of the
-``MOST_WORDS`` commonest words. All rarer words are counted, too, and joined.
+The counts grow with the corpus and stay in Spark. What is broadcast is bounded: the scores of the
+``MOST_PATHS`` commonest byte paths (a byte with its longest context) and, for the word model that
+scores are compared with, the counts of the ``MOST_WORDS`` commonest words. All other paths and words
+are joined. Their paths are scored by the whole trie, in parts that hold all contexts with the same
+``PART_BYTES`` last bytes.
 """
 
 from __future__ import annotations
@@ -18,12 +20,14 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from wardline.llm.common import saved
+from wardline.llm.common import gathered, saved
 
 ORDER = 5
-MOST_EDGES = 3_000_000
+MOST_PATHS = 3_000_000
+#: Contexts of fewer bytes are few, whatever the corpus, and known to every part of the trie.
+PART_BYTES = 3
 MOST_WORDS = 1_000_000
 #: White space, which never stands inside a word, marks both ends of a text.
 END = b"\n"
@@ -108,23 +112,30 @@ class Trie:
     def _key(length: np.ndarray, path: np.ndarray) -> np.ndarray:
         return (length << np.uint64(56)) | path
 
-    def score(self, path: np.ndarray) -> float:
-        """Log probability of a text from its ``paths``."""
-        total, last = 0.0, np.full(len(path), -1)
+    def scores(self, path: np.ndarray) -> np.ndarray:
+        """Log probability of the last byte of each of the ``paths`` of a text."""
+        total, left, last = np.zeros(len(path)), np.arange(len(path)), np.full(len(path), -1)
         for length in range(self.order, -1, -1):
             level = np.uint64(length)
-            own = path & np.uint64((1 << 8 * (length + 1)) - 1)
+            own = path[left] & np.uint64((1 << 8 * (length + 1)) - 1)
             edge = self.edges.find(self._key(level, own))
-            hit = edge >= 0
-            late = last[hit] >= 0
-            total += self.direct[edge[hit][~late]].sum() + (self.times[edge[hit][late]] - self.rest[last[hit][late]]).sum()
-            path, own, last = path[~hit], own[~hit], last[~hit]
-            if not len(path):
-                return float(total)
+            first, late = (edge >= 0) & (last < 0), (edge >= 0) & (last >= 0)
+            total[left[first]] += self.direct[edge[first]]
+            total[left[late]] += self.times[edge[late]] - self.rest[last[late]]
+            left, own, last = left[edge < 0], own[edge < 0], last[edge < 0]
+            if not len(left):
+                return total
             context = self.contexts.find(self._key(level, own >> np.uint64(8)))
-            total += self.rest_escape[last[last >= 0]].sum() + self.escape[context[(last < 0) & (context >= 0)]].sum()
+            first, late = (last < 0) & (context >= 0), last >= 0
+            total[left[first]] += self.escape[context[first]]
+            total[left[late]] += self.rest_escape[last[late]]
             last = context
-        return float(total + self.unseen * len(path))
+        total[left] += self.unseen
+        return total
+
+    def score(self, path: np.ndarray) -> float:
+        """Log probability of a text from its ``paths``."""
+        return float(self.scores(path).sum())
 
 
 def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
@@ -177,16 +188,41 @@ def commonest(counts: DataFrame, most: int) -> Column:
     return F.col("times") >= F.lit(1 << least if least < 63 else (1 << 63) - 1)
 
 
-def fit_trie(counts: DataFrame, order: int = ORDER, most: int = MOST_EDGES) -> Trie:
-    """The trie of all contexts up to ``order`` bytes, from the ``key`` and ``times`` of byte paths."""
-    lengths = F.explode(F.sequence(F.lit(0), F.lit(order))).alias("length")
-    edges = saved(
-        counts.select("key", "times", lengths)
-        .select("length", F.expr("key & (shiftleft(1L, 8 * (length + 1)) - 1)").alias("path"), "times")
-        .groupBy("length", "path").agg(F.sum("times").alias("times")), "edges")
-    kept = edges.where(commonest(edges, most)).toArrow()
-    column = {name: kept[name].to_numpy() for name in kept.column_names}
-    return Trie(column["length"], column["path"].astype(np.uint64), column["times"], order)
+def common_scores(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """The commonest byte paths of ``counts`` (key, times), at most ``most``, and their log probabilities."""
+    total = F.sum("times").over(Window.partitionBy(F.shiftrightunsigned("key", 8)))
+    common = counts.withColumn("score", F.log10(F.col("times") - 0.5) - F.log10(total)).where(
+        commonest(counts, most)).select("key", "score").toArrow()
+    return common["key"].to_numpy().view(np.uint64), common["score"].to_numpy()
+
+
+def path_scores(counts: DataFrame, wanted: DataFrame, order: int = ORDER) -> DataFrame:
+    """Log probabilities (key, score) of the distinct byte paths ``wanted`` (key) under the trie of all ``counts``.
+
+    Each task builds the trie of the contexts whose last ``PART_BYTES`` bytes were dealt to it.
+    """
+    def edges(keys: np.ndarray, times: np.ndarray, lengths: range) -> list[np.ndarray]:
+        """Context lengths, paths and counts of the edges that the counted paths have at ``lengths``."""
+        found = [_summed([(keys & np.uint64((1 << 8 * (length + 1)) - 1), times)]) for length in lengths]
+        return [np.repeat(np.array(lengths), [len(path) for path, _ in found]), *map(np.concatenate, zip(*found))]
+
+    short = counts.groupBy(F.col("key").bitwiseAND(F.lit((1 << 8 * PART_BYTES) - 1)).alias("key")).agg(
+        F.sum("times").alias("times")).toArrow()
+    shared = counts.sparkSession.sparkContext.broadcast(
+        edges(short["key"].to_numpy().view(np.uint64), short["times"].to_numpy(), range(PART_BYTES)))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        column = gathered(batches, ["key", "times"])
+        keys, times = column["key"].view(np.uint64), column["times"]
+        asked = times == 0
+        if asked.any():
+            long = edges(keys[~asked], times[~asked], range(PART_BYTES, order + 1))
+            trie = Trie(*[np.concatenate(both) for both in zip(shared.value, long)], order)
+            yield pa.RecordBatch.from_arrays([pa.array(column["key"][asked]), pa.array(trie.scores(keys[asked]))], ["key", "score"])
+
+    part = F.shiftrightunsigned("key", 8).bitwiseAND(F.lit((1 << 8 * PART_BYTES) - 1))
+    return counts.select("key", "times").union(wanted.select("key", F.lit(0).cast("long"))).repartition(part).mapInArrow(
+        score, "key long, score double")
 
 
 def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -203,35 +239,47 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
     common = commonest(words, MOST_WORDS)
     known = words.where(common).toArrow()
     table = Table(known["key"].to_numpy().view(np.uint64))
-    model = spark.sparkContext.broadcast((fit_trie(counts.where("kind = 1")), table, np.log10(known["times"].to_numpy() + 1.0)))
+    seen = counts.where("kind = 1").select("key", "times")
+    keys, logs = common_scores(seen, MOST_PATHS)
+    model = spark.sparkContext.broadcast((Table(keys), logs, table, np.log10(known["times"].to_numpy() + 1.0)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie, table, logs = model.value
+        common_paths, path_logs, table, logs = model.value
         for batch in batches:
             rows = []
             for text in batch.column(1):
                 own = words_of(text.as_py())
                 hashes = np.append(word_hashes(own), END_WORD)
                 at = table.find(hashes.view(np.uint64))
-                rows.append((len(hashes), int((at >= 0).sum()), float(logs[at[at >= 0]].sum()), trie.score(paths(own)), hashes[at < 0]))
-            tokens, found, total, scores, rare = zip(*rows) if rows else [[]] * 5
+                path = paths(own)
+                of = common_paths.find(path)
+                rows.append((len(hashes), int((at >= 0).sum()), float(logs[at[at >= 0]].sum()), float(path_logs[of[of >= 0]].sum()),
+                             hashes[at < 0], path[of < 0].view(np.int64)))
+            tokens, found, total, scores, rare, rare_paths = zip(*rows) if rows else [[]] * 6
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(tokens, pa.int64()), pa.array(found, pa.int64()), pa.array(total, pa.float64()),
-                 pa.array(scores, pa.float64()), pa.array(rare, pa.list_(pa.int64()))],
-                ["row", "n_tokens", "found", "total", "score", "rare"])
+                 pa.array(scores, pa.float64()), pa.array(rare, pa.list_(pa.int64())), pa.array(rare_paths, pa.list_(pa.int64()))],
+                ["row", "n_tokens", "found", "total", "score", "rare", "rare_paths"])
 
     # the number of a row holds from here on, as it is written with its scores
     numbered = saved(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").select(
         F.struct("row", "doc_id").alias("row"), "text").mapInArrow(
             score, f"row struct<row:long,doc_id:{docs.schema['doc_id'].dataType.simpleString()}>, n_tokens long, found long, total double,"
-                   " score double, rare array<long>"), "scores")
-    rare = numbered.select("row.row", F.explode("rare").alias("key")).join(words.where(~common), "key").groupBy("row").agg(
-        F.count("*").alias("more_found"), F.sum(F.log10(F.col("times") + 1.0)).alias("more"))
+                   " score double, rare array<long>, rare_paths array<long>"), "scores")
+    rare = numbered.select("row.row", F.explode("rare").alias("key")).join(words.where(~common), "key").select(
+        "row", F.lit(1).alias("found"), F.log10(F.col("times") + 1.0).alias("total"), F.lit(0.0).alias("score"))
+    rare_paths = numbered.select("row.row", F.explode("rare_paths").alias("key"))
+    scored = saved(path_scores(seen, rare_paths.select("key").distinct()), "paths")
+    more = rare.union(rare_paths.join(scored, "key").select("row", F.lit(0), F.lit(0.0), "score")).groupBy("row").agg(
+        *[F.sum(name).alias(f"more_{name}") for name in ("found", "total", "score")])
     each = float(np.log10(sums["tokens"] + sums["words"] + 1))
-    return numbered.select("row.*", "n_tokens", "found", "total", "score").join(saved(rare, "rare"), "row", "left").select(
-        "doc_id", "n_tokens", (F.col("found") + F.coalesce("more_found", F.lit(0))).alias("n_known"),
-        F.lit(sums["tokens"]).cast("long").alias("train_tokens"),
-        (F.col("total") + F.coalesce("more", F.lit(0.0)) - F.col("n_tokens") * each).alias("base_score"), "score")
+
+    def whole(name: str) -> Column:
+        return F.col(name) + F.coalesce(f"more_{name}", F.lit(0))
+
+    return numbered.select("row.*", "n_tokens", "found", "total", "score").join(saved(more, "more"), "row", "left").select(
+        "doc_id", "n_tokens", whole("found").alias("n_known"), F.lit(sums["tokens"]).cast("long").alias("train_tokens"),
+        (whole("total") - F.col("n_tokens") * each).alias("base_score"), whole("score").alias("score"))
 
 
 def code_lengths(spark: SparkSession, sf_dir: str) -> DataFrame:
