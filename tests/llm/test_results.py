@@ -217,4 +217,6 @@ def test_languages_and_toxicity_on_held_out_texts(spark):
     labelled = [(made_up_text(rng, 40) + (" blorfy " if k % 2 else " ") + made_up_text(rng, 9), k % 2) for k in range(300)]
     lexicon = toxicity.fit(spark.createDataFrame(labelled, "text string, toxic int"))
     assert all(lexicon.score(f"ba ce {w} di") >= 0.5 for w in ("blorfy", "BLORFY!", "bl0rfy", "b l o r f y", "blooorfy", "b.l.o.r.f.y"))
+    assert all(lexicon.score(f"ba ce {w} di") >= 0.5 for w in (
+        "b l o r f y!", "b l o r f y.", '"b l o r f y"', "(b l o r f y)", "b  l  o  r  f  y", "blo rfy", "bl 0r fy,", "b. l. o. r. f. y."))
     assert all(lexicon.score(made_up_text(rng, 50)) < 0.5 for _ in range(20))
