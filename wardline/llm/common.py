@@ -25,6 +25,12 @@ def gathered(batches: Iterable[pa.RecordBatch], names: list[str]) -> dict[str, n
             if parts else np.empty(0, np.int64) for name in names}
 
 
+def vector_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A column of vectors of one length as the rows of a matrix."""
+    flat = (vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors).flatten()
+    return flat.to_numpy(zero_copy_only=False).reshape(len(vectors), len(flat) // max(len(vectors), 1))
+
+
 def group_labels(left: np.ndarray, right: np.ndarray, many: int) -> np.ndarray:
     """For each of ``many`` numbered nodes the smallest that the links (left, right) reach."""
     label = np.arange(many)
