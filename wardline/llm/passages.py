@@ -188,7 +188,9 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                     ["doc", "key", "start", "windows", "anchor", "whole"])
 
     pieces = saved(docs.mapInArrow(cut, "doc long, key long, start int, windows int, anchor long, whole long"), "pieces")
-    shared = pieces.groupBy("anchor").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high").select("anchor")
+    # written first, as Spark splits a crowded anchor only in a join that reads both sides as they are
+    shared = saved(pieces.groupBy("anchor").agg(F.min("doc").alias("low"), F.max("doc").alias("high"))
+                   .where("low < high").select("anchor"), "anchors")
     marks = saved(pieces.join(shared, "anchor", "left_semi"), "marks")
     kinds = marks.groupBy("anchor", "whole").agg(
         F.min(F.struct("doc", "key", "start", "windows")).alias("at"), F.max("doc").alias("high"))
