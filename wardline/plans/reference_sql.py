@@ -127,7 +127,36 @@ SELECT log_id, ts, task_id, CAST(v AS DOUBLE) AS execution_time FROM m
 WHERE json_type(v) IN ('DOUBLE', 'UBIGINT', 'BIGINT') AND CAST(v AS DOUBLE) > 60
 """
 
+
+
+def _date(c: str) -> str:
+    """Day-month-year text to a date; a time after a blank is ignored."""
+    head = f"split_part({_clean(c)}, ' ', 1)"
+    return f"CASE WHEN regexp_full_match({head}, '[0-9]{{1,2}}-[0-9]{{1,2}}-[0-9]{{4}}') THEN try_strptime({head}, '%d-%m-%Y')::DATE END"
+
+
+READMISSIONS_30_DAY = f"""
+WITH visits AS (
+  SELECT {_key('encounter_id')} AS encounter_id, {_key('patient_id')} AS patient_id, {_clean('visit_type')} AS visit_type,
+         {_clean('status')} AS status, {_date('visit_date')} AS visit_date, {_date('discharge_date')} AS discharge_date,
+         row_number() OVER (PARTITION BY {_key('encounter_id')} ORDER BY run_date DESC, line_no) AS rn
+  FROM encounters
+), stays AS (
+  SELECT * FROM visits
+  WHERE rn = 1 AND encounter_id IS NOT NULL AND upper(visit_type) = 'INPATIENT' AND patient_id IS NOT NULL
+    AND coalesce(status NOT IN ('Cancelled', 'No Show'), true)
+), paired AS (
+  SELECT a.encounter_id, a.patient_id, a.discharge_date,
+         (SELECT min(b.visit_date) FROM stays b WHERE b.patient_id = a.patient_id AND b.visit_date > a.discharge_date) AS next_date
+  FROM stays a WHERE a.discharge_date >= a.visit_date
+)
+SELECT encounter_id, patient_id, discharge_date, (next_date - discharge_date)::INTEGER AS days_to_readmission,
+       coalesce(next_date - discharge_date <= 30, false) AS readmitted
+FROM paired
+"""
+
 QUERIES = {
+    "readmissions_30_day": READMISSIONS_30_DAY,
     "table_census": TABLE_CENSUS,
     "slow_operations": SLOW_OPERATIONS,
     "total_encounters": TOTAL_ENCOUNTERS,
