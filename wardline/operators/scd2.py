@@ -148,12 +148,14 @@ def type1_merge(
     key_cols: Sequence[str],
     surrogate: str,
     row_bound: int | None = None,
+    start: int | None = None,
 ) -> DataFrame:
     """Type-1 dimension: incoming rows overwrite attributes, keys are stable.
 
     Known entities keep their surrogate key, new ones continue after the
     maximum in business-key order, entities not delivered again stay as they were.
-    A null in a key matches a null.
+    A null in a key matches a null. ``start`` is the largest key given out so far,
+    for an ``existing`` that is only a part of the table.
     """
     if existing is None:
         return dense_keys(incoming, list(key_cols), surrogate, row_bound=row_bound)
@@ -165,7 +167,8 @@ def type1_merge(
     cols = [surrogate, *incoming.columns]
     matched = incoming.join(known, same(known), "inner").select(*cols)
     new = incoming.join(known, same(known), "left_anti")
-    new = dense_keys(new, list(key_cols), surrogate, start=max_key(existing, surrogate), row_bound=row_bound)
+    start = max_key(existing, surrogate) if start is None else start
+    new = dense_keys(new, list(key_cols), surrogate, start=start, row_bound=row_bound)
     untouched = existing.join(delivered, same(delivered), "left_anti")
     return matched.unionByName(new.select(*cols)).unionByName(untouched.select(*cols))
 

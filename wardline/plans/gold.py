@@ -1,12 +1,19 @@
-"""Incremental gold build: the star schema as published, versioned tables.
-
-Each build takes the deliveries newer than the build's high-water mark, in
-dependency order: dimensions, then fact_encounter, then fact_billing and
-fact_lab_test, then fact_denial. Type-2 patients apply each new snapshot in
-date order; type-1 dimensions and facts upsert by business key, so known
-entities keep their surrogate keys and new ones continue after the maximum.
-Every table is published as a new version only after it is written
-completely, and a build with no new delivery changes nothing.
+"""Incremental gold build: the star schema as published tables.
+
+Each build takes the run dates that no earlier build applied, late ones
+included, in dependency order: dimensions, then fact_encounter, then
+fact_billing and fact_lab_test, then fact_denial. Type-2 patients apply each
+new snapshot in date order; type-1 dimensions and facts upsert by business key,
+so known entities keep their surrogate keys and new ones continue after the
+maximum.
+
+A delivery can change more facts than it names: a claim changes the cost of its
+encounter, and a new patient version the keys of all the patient's encounters.
+The build traces the encounters, claims and denials that the new rows touch,
+derives only those again from all their deliveries, and rewrites only the parts
+of the fact tables that hold them. So several builds give the same tables as
+one. A table is published only after it is written completely, and a build
+with no new delivery changes nothing.
 """
 
 from __future__ import annotations
@@ -14,12 +21,14 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wardline.functions.hashing import row_digest
+from wardline.functions.text import clean_key
+from wardline.operators.keys import max_key
 from wardline.operators.scd2 import scd2_merge, type1_merge
 from wardline.operators.upsert import insert_missing as insert_missing_rows
-from wardline.operators.upsert import upsert_by_key as upsert_rows
 from wardline.plans import specs
 from wardline.plans.silver import typed, with_keys
 from wardline.plans.star import (
@@ -34,11 +43,24 @@ from wardline.plans.star import (
 )
 from wardline.operators.select import latest_per_key
 from wardline.session import fresh_dir
-from wardline.sources.extracts import Extracts
-from wardline.sources.tables import VersionedTable
+from wardline.sources.extracts import Extracts, Selection
+from wardline.sources.tables import KeyedTable, VersionedTable, staged
 
 GOLD_TABLES = Star.GOLD_TABLES
 STATE_TABLE = "_build_state"
+FACT_KEYS = {
+    "fact_encounter": ("encounter_id",),
+    "fact_billing": ("billing_id",),
+    "fact_lab_test": specs.EVENT_KEYS["lab_tests"],
+    "fact_denial": ("denial_id",),
+}
+CHILD_TABLES = ("procedures", "medications", "lab_tests")
+
+
+def having(raw: DataFrame, column: str, keys: DataFrame, or_null: bool = False) -> DataFrame:
+    """The landed rows whose cleaned ``column`` is in the one-column table ``keys``; with ``or_null``, also those without one."""
+    found = raw.join(keys.toDF("__wanted"), clean_key(column) == F.col("__wanted"), "left_semi")
+    return found.unionByName(raw.where(clean_key(column).isNull())) if or_null else found
 
 
 class GoldBuild:
@@ -47,7 +69,8 @@ class GoldBuild:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self.tables = {name: VersionedTable(spark, root, name) for name in (*GOLD_TABLES, STATE_TABLE)}
+        self.tables = {name: KeyedTable(spark, root, name, FACT_KEYS[name]) if name in FACT_KEYS else VersionedTable(spark, root, name)
+                       for name in (*GOLD_TABLES, STATE_TABLE)}
 
     def read(self, name: str) -> DataFrame | None:
         return self.tables[name].read()
@@ -58,18 +81,17 @@ class GoldBuild:
         return self.read(name)
 
     def build(self, x: Extracts) -> list[dt.date]:
-        """Apply every run date that no earlier build applied, late ones included; returns those dates.
-
-        A late delivery can change any row that looks it up, so facts are derived from all deliveries
-        and merged by key: several builds give the same rows as one, and known rows keep their keys.
-        """
+        """Apply every run date that no earlier build applied, late ones included; returns those dates."""
         dates = self._new_dates(x)
         if not dates:
             return []
         star = Star(x)
+        first = self.read(STATE_TABLE) is None
+        delivered = F.col("run_date").isin(*dates)
 
         # dimensions
-        dim_patient = self.read("dim_patient")
+        before = {name: self.read(name) for name in ("dim_patient", "dim_provider", "dim_diagnosis")}
+        dim_patient = before["dim_patient"]
         snaps = star.patient_snapshots
         snapshot_dates = [r[0] for r in snaps.select("run_date").distinct().orderBy("run_date").collect()]
         new_snapshots = [d for d in snapshot_dates if d in set(dates)]
@@ -90,6 +112,8 @@ class GoldBuild:
         }
         built = {}
         for name, (raw, spec, keys, surrogate, cols) in type1.items():
+            if not first:
+                raw = having(raw, keys[0], raw.where(delivered).select(clean_key(keys[0])).distinct())
             incoming = latest_per_key(with_keys(typed(raw, spec), keys), keys)
             if name == "dim_diagnosis":
                 incoming = incoming.withColumn("is_chronic", star.dim_diagnosis_flag())
@@ -98,6 +122,8 @@ class GoldBuild:
             built[name] = self._publish(name, merged.select(*cols))
         med_keys = ["drug_name", "dosage", "route"]
         meds = typed(x.medications, specs.MEDICATIONS).where(F.col("drug_name").isNotNull())
+        if not first:
+            meds = meds.join(meds.where(delivered).select("drug_name").distinct(), "drug_name", "left_semi")
         meds = latest_per_key(meds, med_keys).select(*DIM_MEDICATION_COLUMNS[1:])
         built["dim_medication"] = self._publish(
             "dim_medication",
@@ -109,27 +135,65 @@ class GoldBuild:
             self._publish("dim_date", date_dimension(self.spark, dt.date(lo, 1, 1), dt.date(hi, 12, 31)))
 
         # facts, in dependency order, each looking up the tables published before it
+        if not first:
+            star = Star(self._touched(x, delivered, before, built | {"dim_patient": dim_patient}))
         star.use(dim_patient=dim_patient.select(*DIM_PATIENT_COLUMNS), **built)
-        fe = self._merge_fact("fact_encounter", star.fact_encounter_full, ["encounter_id"], "encounter_key")
-        star.use(fact_encounter_full=fe)
-        fb = self._merge_fact("fact_billing", star.fact_billing_full, ["billing_id"], "billing_key")
-        self._merge_fact(
-            "fact_lab_test", star.fact_lab_test_full, list(specs.EVENT_KEYS["lab_tests"]), "lab_test_key"
-        )
-        star.use(fact_billing_full=fb)
-        self._merge_fact("fact_denial", star.fact_denial_full, ["denial_id"], "denial_key")
+        star.use(fact_encounter_full=self._merge_fact("fact_encounter", star.fact_encounter_full, "encounter_key"))
+        billing = self._merge_fact("fact_billing", star.fact_billing_full, "billing_key")
+        self._merge_fact("fact_lab_test", star.fact_lab_test_full, "lab_test_key")
+        if not first:
+            billing = billing.join(star.x.denials.select(clean_key("claim_id").alias("claim_id")).distinct(), "claim_id", "left_semi")
+        star.use(fact_billing_full=billing)
+        self._merge_fact("fact_denial", star.fact_denial_full, "denial_key")
 
         done = self.spark.createDataFrame([(d,) for d in dates], "run_date date")
         old = self.read(STATE_TABLE)
         self._publish(STATE_TABLE, done if old is None else old.unionByName(done))
         return dates
 
-    def _merge_fact(self, name: str, rows: DataFrame, keys: list[str], surrogate: str) -> DataFrame:
-        """Upsert the fact rows; keys stay stable for known entities."""
-        cols = rows.columns
-        incoming = rows.drop(surrogate)
-        merged = type1_merge(self.read(name), incoming, keys, surrogate)
-        return self._publish(name, merged.select(*cols))
+    def _touched(self, x: Extracts, delivered: Column, before: dict[str, DataFrame], now: dict[str, DataFrame]) -> Selection:
+        """All deliveries of the encounters, claims and denials that the ``delivered`` rows change in any way."""
+        def ids(table: DataFrame, column: str) -> DataFrame:
+            return table.select(clean_key(column).alias(column)).where(F.col(column).isNotNull())
+
+        def changed(name: str, member: str, surrogate: str) -> DataFrame:
+            """Members whose surrogate key isn't what facts looked up before."""
+            pairs = [df.where("is_current") if name == "dim_patient" else df for df in (now[name], before[name])]
+            new, old = (df.select(member, surrogate) for df in pairs)
+            return staged(new.join(old, [member, surrogate], "left_anti").select(member), name)
+
+        patients = changed("dim_patient", "patient_id", "patient_key")
+
+        # a claim that moves to another encounter changes the costs of both
+        moved = having(x.claims_and_billing, "billing_id", ids(x.claims_and_billing.where(delivered), "billing_id").distinct())
+        parts = [ids(x.table(t).where(delivered), "encounter_id") for t in ("encounters", *CHILD_TABLES)]
+        parts += [ids(moved, "encounter_id"), ids(having(x.encounters, "patient_id", patients), "encounter_id")]
+        for name, member, surrogate in (("dim_provider", "provider_id", "provider_key"), ("dim_diagnosis", "diagnosis_code", "diagnosis_key")):
+            parts.append(ids(having(x.encounters, member, changed(name, member, surrogate)), "encounter_id"))
+        encounters = staged(reduce(lambda a, b: a.union(b), parts).distinct(), "encounters")
+
+        bills = ids(having(x.claims_and_billing, "encounter_id", encounters), "billing_id").union(
+            ids(having(x.claims_and_billing, "patient_id", patients), "billing_id")).union(ids(moved, "billing_id"))
+        claims = staged(having(x.claims_and_billing, "billing_id", bills.distinct()), "claims")
+        denials = ids(x.denials.where(delivered), "denial_id").union(
+            ids(having(x.denials, "claim_id", ids(claims, "claim_id").distinct()), "denial_id"))
+        return Selection(x, {
+            "encounters": having(x.encounters, "encounter_id", encounters),
+            **{t: having(x.table(t), "encounter_id", encounters, or_null=t == "lab_tests") for t in CHILD_TABLES},
+            "claims_and_billing": claims,
+            "denials": staged(having(x.denials, "denial_id", denials.distinct()), "denials"),
+        })
+
+    def _merge_fact(self, name: str, rows: DataFrame, surrogate: str) -> DataFrame:
+        """Upsert the fact rows into the parts that hold their keys; known entities keep their surrogate keys."""
+        table, cols = self.tables[name], rows.columns
+        incoming = staged(rows.drop(surrogate), name)
+        stored = table.read()
+        parts = None if stored is None else table.parts_of(incoming)
+        merged = type1_merge(None if stored is None else table.read(parts), incoming, table.keys, surrogate,
+                             start=None if stored is None else max_key(stored, surrogate))
+        table.replace_parts(merged.select(*cols), parts)
+        return table.read()
 
     def _new_dates(self, x: Extracts) -> list[dt.date]:
         dates = reduce(
@@ -159,6 +223,53 @@ def gold_star_build(spark: SparkSession, source_dir: str) -> DataFrame:
     return build.census()
 
 
+def delivery_effects(build: GoldBuild, x: Extracts, name: str, table: str, late: Column) -> DataFrame:
+    """What the ``late`` deliveries of a fact's own extract do to it, per run date, judged before they are applied.
+
+    A key counts as added if the fact lacks it, as replaced if its row came from an earlier run date, and
+    as kept if it came from a later one, which then stays. Late dates apply in order.
+    """
+    keys = FACT_KEYS[name]
+    raw = x.table(table).where(late)
+    rows = typed(raw, specs.SPECS[table])
+    rows = rows.where(F.col("lab_id").isNotNull()) if name == "fact_lab_test" else with_keys(rows, keys)
+    rows = rows.select(row_digest(keys).alias("key"), "run_date").distinct()
+    stored = build.read(name)
+    if stored is None:
+        rows = rows.withColumn("load_date", F.lit(None).cast("date"))
+    else:
+        rows = rows.join(stored.select(row_digest(keys).alias("key"), "load_date"), "key", "left")
+    before = F.greatest("load_date", F.lag("run_date").over(Window.partitionBy("key").orderBy("run_date")))
+    counts = rows.withColumn("before", before).groupBy("run_date").agg(
+        F.count_if(F.col("before").isNull()).alias("added"),
+        F.count_if(F.col("before") < F.col("run_date")).alias("replaced"),
+        F.count_if(F.col("before") > F.col("run_date")).alias("kept"))
+    dates = raw.select("run_date").distinct()
+    return dates.join(counts, "run_date", "left").select(
+        F.lit(name).alias("table_name"), "run_date", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("added", "replaced", "kept")])
+
+
+def backfill(build: GoldBuild, x: Extracts, first: dt.date, last: dt.date) -> DataFrame:
+    """Apply the run dates from ``first`` to ``last`` that arrived late to finished gold tables; what they changed.
+
+    The tables then equal those of one build over all run dates, and applying the dates again changes nothing.
+    """
+    late = F.col("run_date").between(F.lit(first), F.lit(last))
+    effects = [delivery_effects(build, x, name, table, late) for name, table in (
+        ("fact_encounter", "encounters"), ("fact_billing", "claims_and_billing"), ("fact_lab_test", "lab_tests"), ("fact_denial", "denials"))]
+    report = staged(reduce(lambda a, b: a.unionByName(b), effects), "backfill-report")
+    build.build(x)
+    return report
+
+
+def backfill_runs(spark: SparkSession, source_dir: str, first: dt.date = dt.date(2025, 2, 1), last: dt.date = dt.date(2025, 2, 28)) -> DataFrame:
+    """Build the gold tables without the run dates from ``first`` to ``last``, then apply those as late deliveries."""
+    x = Extracts(spark, source_dir)
+    build = GoldBuild(spark, fresh_dir(spark, "backfill"))
+    build.build(x.where(~F.col("run_date").between(F.lit(first), F.lit(last)), specs.EXTRACT_TABLES))
+    return backfill(build, x, first, last)
+
+
 def patient_history_replay(spark: SparkSession, source_dir: str) -> DataFrame:
     """Apply each patient snapshot in order to an empty type-2 dimension; what each step changed."""
     x = Extracts(spark, source_dir)
@@ -190,11 +301,9 @@ def upsert_by_key(spark: SparkSession, source_dir: str, cutoff: dt.date = dt.dat
     rows = with_keys(typed(raw, specs.CLAIMS, fills=False), ["billing_id"]).select(
         "billing_id", "claim_status", "paid_amount", F.col("run_date").alias("source_run_date"), "line_no"
     )
-    table = VersionedTable(spark, fresh_dir(spark, "claims"), "claims")
+    table = KeyedTable(spark, fresh_dir(spark, "claims"), "claims", ["billing_id"])
     for batch in (rows.where(F.col("source_run_date") <= F.lit(cutoff)), rows.where(F.col("source_run_date") > F.lit(cutoff))):
-        latest = latest_per_key(batch, ["billing_id"], run_col="source_run_date").drop("line_no")
-        merged = upsert_rows(table.read(), latest, ["billing_id"])
-        table.publish(merged)
+        table.merge(latest_per_key(batch, ["billing_id"], run_col="source_run_date").drop("line_no"))
     return table.read()
 
 

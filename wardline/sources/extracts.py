@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -49,6 +50,10 @@ class Extracts:
             self._rows.update({r["t"]: int(r["count"]) for r in counts.collect()})
         return self._rows[name]
 
+    def where(self, condition: Column, tables: Iterable[str]) -> Selection:
+        """The same extracts with only the rows of ``tables`` that meet a condition, such as one on the run date."""
+        return Selection(self, {t: self.table(t).where(condition) for t in tables})
+
     @cached_property
     def patients(self) -> DataFrame:
         return self.table("patients")
@@ -88,3 +93,17 @@ class Extracts:
     @cached_property
     def run_log(self) -> DataFrame:
         return self.table("run_log")
+
+
+class Selection(Extracts):
+    """Extracts of which some tables are reduced to a part of their rows."""
+
+    def __init__(self, x: Extracts, tables: dict[str, DataFrame]):
+        super().__init__(x.spark, x.source_dir)
+        self._all, self._tables = x, dict(tables)
+
+    def table(self, name: str) -> DataFrame:
+        return self._tables[name] if name in self._tables else self._all.table(name)
+
+    def row_count(self, name: str, batch: tuple[str, ...] = ()) -> int:
+        return self._all.row_count(name, batch)  # an upper bound, and the footers know it
