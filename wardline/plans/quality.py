@@ -420,17 +420,14 @@ def gate_checks() -> dict[str, list]:
     }
 
 
-def quality_gate(spark: SparkSession, source_dir: str, threshold: float = GATE_THRESHOLD, fail_on_error: bool = True) -> DataFrame:
-    x = _x(spark, source_dir)
+def gate_status(x: Extracts, threshold: float = GATE_THRESHOLD, fail_on_error: bool = True, by: tuple[str, ...] = ()) -> DataFrame:
+    """Pass, warn or fail per table, and per value of the columns ``by``, from the share of rows that fail a check."""
     parts = []
     for t, conds in gate_checks().items():
         df = typed(x.table(t), specs.SPECS[t], fills=False)
         failing = reduce(lambda a, b: a | F.coalesce(b, F.lit(False)), conds, F.lit(False))
-        parts.append(
-            df.agg(F.count(F.lit(1)).alias("rows"), F.count_if(failing).alias("failing_rows")).select(
-                F.lit(t).alias("table_name"), "rows", "failing_rows"
-            )
-        )
+        counts = df.groupBy(*by).agg(F.count(F.lit(1)).alias("rows"), F.count_if(failing).alias("failing_rows"))
+        parts.append(counts.select(*by, F.lit(t).alias("table_name"), "rows", "failing_rows"))
     out = _union(parts).withColumn(
         "failure_rate", F.when(F.col("rows") > 0, F.col("failing_rows") / F.col("rows")).otherwise(0.0)
     )
@@ -441,6 +438,11 @@ def quality_gate(spark: SparkSession, source_dir: str, threshold: float = GATE_T
     )
 
 
+def quality_gate(spark: SparkSession, source_dir: str, threshold: float = GATE_THRESHOLD, fail_on_error: bool = True) -> DataFrame:
+    """The gate over all deliveries together; ``enforce_gate`` stops a run by it."""
+    return gate_status(_x(spark, source_dir), threshold, fail_on_error)
+
+
 def enforce_gate(gate: DataFrame) -> None:
     """Stop the run when any table's gate status is fail."""
     failed = [r["table_name"] for r in gate.where(F.col("status") == "fail").collect()]
@@ -557,25 +559,3 @@ def check_payment_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Claims with their payment rate (one row per billing_id, latest delivery)."""
     claims = latest(_x(spark, source_dir).claims_and_billing, specs.CLAIMS)
     return claims.select("billing_id", "billed_amount", "paid_amount", payment_rate("billed_amount", "paid_amount").alias("payment_rate"))
-
-
-def gate_for(x: Extracts, dates) -> DataFrame:
-    """The pass/warn/fail gate over the given run dates of an extracts source."""
-    parts = []
-    for t, conds in gate_checks().items():
-        df = typed(x.table(t).where(F.col("run_date").isin(*dates)), specs.SPECS[t], fills=False)
-        failing = reduce(lambda a, b: a | F.coalesce(b, F.lit(False)), conds, F.lit(False))
-        parts.append(
-            df.agg(F.count(F.lit(1)).alias("rows"), F.count_if(failing).alias("failing_rows")).select(
-                F.lit(t).alias("table_name"), "rows", "failing_rows"
-            )
-        )
-    out = _union(parts).withColumn(
-        "failure_rate", F.when(F.col("rows") > 0, F.col("failing_rows") / F.col("rows")).otherwise(0.0)
-    )
-    return out.withColumn(
-        "status",
-        F.when(F.col("failure_rate") == 0, F.lit("pass"))
-        .when(F.col("failure_rate") <= GATE_THRESHOLD, F.lit("warn"))
-        .otherwise(F.lit("fail")),
-    )
