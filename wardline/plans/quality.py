@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from wardline.functions.measures import payment_rate
 from wardline.functions.text import clean_key, clean_text
 from wardline.operators import quality as q
-from wardline.plans import specs
+from wardline.plans import bronze_tests, gold_tests, specs
 from wardline.plans.silver import latest, per_run, typed
 from wardline.plans.star import Star
 from wardline.session import fresh_dir
 from wardline.sources.extracts import Extracts
+from wardline.sources.tables import staged
 
 # Identifier patterns (whole value, ASCII digits).
 PATTERNS = {
@@ -30,7 +31,6 @@ PATTERNS = {
     "billing_id": r"^BILL[0-9]{6}$",
     "claim_id": r"^CLM[0-9]{6}$",
 }
-ACCEPTED_CLAIM_STATUS = ("Paid", "Denied", "Pending", "Partially Paid")
 
 # Foreign keys between the extracts: (child, column, parent, column).
 RELATIONSHIPS = (
@@ -234,7 +234,7 @@ def check_regex(spark: SparkSession, source_dir: str) -> DataFrame:
 def check_accepted_values(spark: SparkSession, source_dir: str) -> DataFrame:
     claims = latest(_x(spark, source_dir).claims_and_billing, specs.CLAIMS)
     status = F.col("claim_status")
-    bad = status.isNotNull() & ~status.isin(*ACCEPTED_CLAIM_STATUS)
+    bad = status.isNotNull() & ~status.isin(*specs.ACCEPTED_CLAIM_STATUS)
     counts = claims.agg(
         F.count_if(status.isNotNull()).alias("element_count"), F.count_if(bad).alias("unexpected_count")
     )
@@ -276,13 +276,8 @@ def check_date_order(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def financial_issues(fact_billing: DataFrame) -> DataFrame:
-    paid, billed, rate = F.col("paid_amount"), F.col("billed_amount"), F.col("payment_rate")
-    recomputed = paid.cast("double") / billed.cast("double") * 100.0
-    mismatch = (billed > 0) & paid.isNotNull() & (F.abs(rate.cast("double") - recomputed) > 0.01)
     totals = fact_billing.agg(
-        F.count_if(paid > billed + F.lit(Decimal("0.01"))).alias("paid_exceeds_billed"),
-        F.count_if(mismatch).alias("rate_mismatch"),
-    )
+        F.count_if(gold_tests.overpaid()).alias("paid_exceeds_billed"), F.count_if(gold_tests.rate_mismatch()).alias("rate_mismatch"))
     return totals.selectExpr("stack(2, 'paid_exceeds_billed', paid_exceeds_billed, 'rate_mismatch', rate_mismatch) as (issue_type, invalid_count)")
 
 
@@ -455,12 +450,26 @@ def silver_quality_validation(spark: SparkSession, source_dir: str) -> DataFrame
     return silver_results(spark, source_dir)
 
 
-def silver_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality_report(silver_results(spark, source_dir))
+def layered_results(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Results of all suites of the landed, cleansed and gold tables: layer, suite_name, check_name, column_name, success."""
+    columns = ["check_name", "column_name", "success"]
+    bronze = bronze_tests.bronze_quality_validation(spark, source_dir)
+    gold = gold_tests.gold_column_tests(spark, source_dir).withColumnRenamed("test_name", "check_name")
+    parts = [silver_results(spark, source_dir).select("layer", "suite_name", *columns)]
+    for layer, results in (("bronze", bronze), ("gold", gold)):
+        suite = F.concat(F.lit(f"{layer}_"), "table_name", F.lit("_suite")).alias("suite_name")
+        parts.append(results.select(F.lit(layer).alias("layer"), suite, *columns))
+    return _union(parts)
+
+
+def layered_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Suites evaluated, passed and failed per layer and overall."""
+    return quality_report(staged(layered_results(spark, source_dir), "quality-results"))
 
 
-def silver_quality_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality_alerts(silver_results(spark, source_dir))
+def layered_quality_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One critical alert for each layer with a failed suite."""
+    return quality_alerts(layered_results(spark, source_dir))
 
 
 def quality_trend(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -517,45 +526,3 @@ def reconcile_layers(spark: SparkSession, source_dir: str) -> DataFrame:
         "passed",
         (F.col("silver_rows") > 0) & (F.col("silver_rows") <= F.col("bronze_rows")) & (F.col("audit_nulls") == 0),
     )
-
-
-# ---- gold integrity ------------------------------------------------------------------
-
-
-def gold_integrity(star: Star) -> DataFrame:
-    """Violation counts over the gold tables; only checks with violations are returned."""
-    def orphans(child: DataFrame, key: str, parent: DataFrame, name: str) -> DataFrame:
-        keys = parent.select(key).distinct()
-        return child.where(F.col(key).isNotNull()).select(key).join(keys, key, "left_anti").agg(
-            F.count(F.lit(1)).alias("invalid_count")
-        ).select(F.lit(name).alias("check_name"), "invalid_count")
-
-    fe, fb, fl, fd, dp = star.fact_encounter, star.fact_billing, star.fact_lab_test, star.fact_denial, star.dim_patient
-    parts = [
-        orphans(fe, "patient_key", dp, "orphan_fact_encounter_patient_key"),
-        orphans(fe, "provider_key", star.dim_provider, "orphan_fact_encounter_provider_key"),
-        orphans(fe, "diagnosis_key", star.dim_diagnosis, "orphan_fact_encounter_diagnosis_key"),
-        orphans(fb, "encounter_key", fe, "orphan_fact_billing_encounter_key"),
-        orphans(fb, "patient_key", dp, "orphan_fact_billing_patient_key"),
-        orphans(fl, "encounter_key", fe, "orphan_fact_lab_test_encounter_key"),
-        orphans(fd, "billing_key", fb, "orphan_fact_denial_billing_key"),
-        fe.agg(F.count_if(F.col("visit_date") > F.col("discharge_date")).alias("invalid_count")).select(
-            F.lit("visit_after_discharge").alias("check_name"), "invalid_count"),
-        dp.agg(F.count_if(F.col("valid_from") > F.col("valid_to")).alias("invalid_count")).select(
-            F.lit("valid_from_after_valid_to").alias("check_name"), "invalid_count"),
-    ]
-    fin = financial_issues(fb).select(
-        F.when(F.col("issue_type") == "paid_exceeds_billed", "overpaid").otherwise(F.col("issue_type")).alias("check_name"),
-        "invalid_count",
-    )
-    return _union(parts).unionByName(fin).where(F.col("invalid_count") > 0)
-
-
-def gold_integrity_tests(spark: SparkSession, source_dir: str) -> DataFrame:
-    return gold_integrity(Star(_x(spark, source_dir)))
-
-
-def check_payment_rate(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Claims with their payment rate (one row per billing_id, latest delivery)."""
-    claims = latest(_x(spark, source_dir).claims_and_billing, specs.CLAIMS)
-    return claims.select("billing_id", "billed_amount", "paid_amount", payment_rate("billed_amount", "paid_amount").alias("payment_rate"))

@@ -85,7 +85,7 @@ class VersionedTable:
         v = self.current_version()
         return None if v is None else self.spark.read.parquet(f"{self.path}/v={v}")
 
-    def publish(self, df: DataFrame, expect_columns: list[str] | None = None) -> int:
+    def publish(self, df: DataFrame, expect_columns: list[str] | None = None, partition_by: Sequence[str] = ()) -> int:
         """Write ``df`` as the next version; it becomes current once the write commits.
 
         With ``expect_columns`` a schema change is refused before anything is written.
@@ -95,7 +95,7 @@ class VersionedTable:
         # an interrupted write leaves an incomplete version behind, whose number isn't used again
         begun = [int(name[2:]) for name in list_names(self.spark, self.path) if name.startswith("v=")]
         nxt = max(begun, default=0) + 1
-        df.write.mode("errorifexists").parquet(f"{self.path}/v={nxt}")
+        df.write.mode("errorifexists").partitionBy(*partition_by).parquet(f"{self.path}/v={nxt}")
         return nxt
 
 
@@ -167,4 +167,4 @@ class KeyedTable:
         batch = staged(batch, f"{self.name}-batch")
         parts = self.parts_of(batch)
         old = self.read(parts)
-        self.replace_parts(upsert_by_key(old, batch, self.keys), parts)
+        self.replace_parts(upsert_by_key(old, batch, self.keys).select(*batch.columns), parts)
