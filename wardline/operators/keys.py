@@ -1,28 +1,25 @@
 """Surrogate keys.
 
 ``dense_keys`` numbers rows 1..n in the order of one or more text columns
-without funnelling the table through one task: rows are cut into ordered
-buckets, numbered inside each bucket by a partitioned window, and shifted by
-the row count of the buckets before them. Bucket bounds come from a sorted
-sample and are frozen into the plan as literals, so every evaluation of the
-plan (retries included) assigns the same keys.
+without funnelling the table through one task: a large table is written once,
+dealt to tasks by ranges of its keys and sorted in each. A row's number is its
+place in its range plus the rows of the ranges before it, and only these row
+counts are summed up in one place.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.functions.hashing import row_digest
 from wardline.functions.text import col_of
+from wardline.session import staged
 
-# Rows numbered by one window task, on average; the number of buckets grows with the table.
+# Rows numbered by one task, on average; the number of tasks grows with the table.
 ROWS_PER_BUCKET = 2_000_000
-SAMPLES_PER_BUCKET = 40
 
 
 def sort_key(cols: Sequence[str | Column]) -> Column:
@@ -39,27 +36,6 @@ def sort_key(cols: Sequence[str | Column]) -> Column:
     return F.concat(*parts) if len(parts) > 1 else parts[0]
 
 
-def _bucket_of(sk: Column, bounds: list[str]) -> Column:
-    """Number of bounds <= sk, found by a balanced comparison tree (log depth)."""
-
-    def tree(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(sk < F.lit(bounds[mid]), tree(lo, mid)).otherwise(tree(mid + 1, hi))
-
-    return tree(0, len(bounds))
-
-
-def _bounds(keys: DataFrame, rows: int, buckets: int) -> list[str]:
-    """Different keys that cut a one-column table into about equal buckets, from a sorted sample."""
-    if buckets <= 1:
-        return []
-    fraction = min(1.0, SAMPLES_PER_BUCKET * buckets / rows)
-    sample = [r[0] for r in keys.sample(fraction=fraction, seed=7).orderBy(keys.columns[0]).collect()]
-    return sorted({sample[(i * len(sample)) // buckets] for i in range(1, buckets)}) if sample else []
-
-
 def dense_keys(
     df: DataFrame,
     order_cols: Sequence[str | Column],
@@ -74,21 +50,25 @@ def dense_keys(
     (for example the row count of the files it was derived from); a bound
     within one bucket saves counting the table first.
     """
-    sk_name, bucket_name, rn_name = "__sort_key", "__bucket", "__rn"
-    tagged = df.withColumn(sk_name, sort_key(order_cols))
-    n = row_bound if row_bound is not None and row_bound <= rows_per_bucket else df.count()
-    bounds = _bounds(tagged.select(sk_name), n, math.ceil(n / rows_per_bucket))
-    bucket = _bucket_of(F.col(sk_name), bounds)
-    counts = dict(tagged.select(bucket.alias(bucket_name)).groupBy(bucket_name).count().collect()) if bounds else {}
-    offsets = [0, *accumulate(counts.get(b, 0) for b in range(len(bounds)))]
-    w = Window.partitionBy(bucket_name).orderBy(sk_name)
-    offset = F.element_at(F.array(*[F.lit(o) for o in offsets]), F.col(bucket_name) + 1)
-    return (
-        tagged.withColumn(bucket_name, bucket)
-        .withColumn(rn_name, F.row_number().over(w))
-        .withColumn(key_col, (F.lit(start) + offset + F.col(rn_name)).cast("bigint"))
-        .drop(sk_name, bucket_name, rn_name)
-    )
+    if row_bound is None or row_bound > rows_per_bucket:
+        df = staged(df, "unnumbered")
+        row_bound = df.count()
+    sorted_by = F.col("__sort_key")
+    df = df.withColumn("__sort_key", sort_key(order_cols))
+    if row_bound <= rows_per_bucket:
+        place = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(sorted_by))
+        return df.withColumn(key_col, (F.lit(start) + place).cast("bigint")).drop("__sort_key")
+    ranges = -(-row_bound // rows_per_bucket)
+    # written again, as another reading of the same rows could deal them to other ranges
+    df = staged(df.repartitionByRange(ranges, sorted_by).sortWithinPartitions(sorted_by).withColumn(
+        "__place", F.monotonically_increasing_id()).drop("__sort_key"), "numbered")
+    # the place holds the range in its upper bits and the row's place in it in the 33 lower ones
+    own = F.shiftright("__place", 33).alias("__range")
+    before = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = df.groupBy(own).count().select("__range", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("__before"))
+    numbered = df.withColumn("__range", own).join(F.broadcast(offsets), "__range")  # one row for each range
+    place = F.col("__before") + F.col("__place").bitwiseAND(F.lit((1 << 33) - 1)) + 1
+    return numbered.withColumn(key_col, (F.lit(start) + place).cast("bigint")).drop("__range", "__before", "__place")
 
 
 def max_key(df: DataFrame, key_col: str) -> int:

@@ -42,9 +42,9 @@ from wardline.plans.star import (
     date_dimension,
 )
 from wardline.operators.select import latest_per_key
-from wardline.session import fresh_dir
+from wardline.session import fresh_dir, staged
 from wardline.sources.extracts import Extracts, Selection
-from wardline.sources.tables import KeyedTable, VersionedTable, staged
+from wardline.sources.tables import KeyedTable, VersionedTable
 
 GOLD_TABLES = Star.GOLD_TABLES
 STATE_TABLE = "_build_state"
@@ -75,6 +75,14 @@ class GoldBuild:
     def read(self, name: str) -> DataFrame | None:
         return self.tables[name].read()
 
+    def star(self, x: Extracts) -> Star:
+        """The published tables as a star schema, for dashboards; what isn't a gold table comes from the extracts."""
+        tables = {name: self.read(name) for name in GOLD_TABLES}
+        missing = sorted(name for name, df in tables.items() if df is None)
+        if missing:
+            raise RuntimeError(f"not built yet under {self.root}: {', '.join(missing)}")
+        return Star(x).use(**tables)
+
     def _publish(self, name: str, df: DataFrame) -> DataFrame:
         old = self.read(name)
         self.tables[name].publish(df, expect_columns=None if old is None else old.columns)

@@ -13,14 +13,25 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from wardline.plans import dashboards as dash
+from wardline.plans.gold import GoldBuild
 from wardline.plans.star import Star
 from wardline.sources.extracts import Extracts
 
 
+#: Spark setting with the folder of published gold tables that dashboards read; without it, they derive what they need.
+GOLD_SETTING = "spark.wardline.gold.dir"
+
+
 def star_of(spark: SparkSession, source_dir: str) -> Star:
     return Star(Extracts(spark, source_dir))
 
 
+def dashboard_star(spark: SparkSession, source_dir: str) -> Star:
+    """The star schema that dashboards read: published tables where the session names them."""
+    folder = spark.conf.get(GOLD_SETTING, None)
+    return GoldBuild(spark, folder).star(Extracts(spark, source_dir)) if folder else star_of(spark, source_dir)
+
+
 # ---- gold tables --------------------------------------------------------------
 
 
@@ -72,7 +83,7 @@ def over_extracts(metric: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """The dashboard query as a job over landed extracts; its own parameters are passed by name."""
 
     def job(spark: SparkSession, source_dir: str, **parameters) -> DataFrame:
-        return metric(star_of(spark, source_dir), **parameters)
+        return metric(dashboard_star(spark, source_dir), **parameters)
 
     job.__name__, job.__doc__ = metric.__name__, metric.__doc__
     return job

@@ -19,9 +19,8 @@ from wardline.operators import quality as q
 from wardline.plans import bronze_tests, gold_tests, specs
 from wardline.plans.silver import latest, per_run, typed
 from wardline.plans.star import Star
-from wardline.session import fresh_dir
+from wardline.session import fresh_dir, staged
 from wardline.sources.extracts import Extracts
-from wardline.sources.tables import staged
 
 # Identifier patterns (whole value, ASCII digits).
 PATTERNS = {

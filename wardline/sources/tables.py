@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.operators.upsert import upsert_by_key
-from wardline.session import fresh_dir
+from wardline.session import staged
 
 
 def _fs(spark: SparkSession, path: str):
@@ -99,13 +99,6 @@ class VersionedTable:
         return nxt
 
 
-def staged(df: DataFrame, label: str) -> DataFrame:
-    """``df`` written to the session's work folder and read back: evaluated once, whoever reads it."""
-    path = fresh_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 class KeyedTable:
     """A published table in ``parts`` parts by the hash of ``keys``.
 
