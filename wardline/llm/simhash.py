@@ -1,16 +1,18 @@
 """Near-duplicate documents by SimHash fingerprints and BK-trees.
 
 A fingerprint has 64 bits, each the majority over the hashes of a text's word shingles. Two texts
-link when at most ``radius`` bits differ. If the bits are cut into ``radius + 1`` ranges, linked
-fingerprints agree in one range at least, so a BK-tree for each value of each range finds every
-link. A tree grows with the corpus, so it is built in the task that its range value is shuffled to
-instead of being broadcast from the driver. Range values that many fingerprints share are cut into
+link when at most ``radius`` bits differ. If the bits are cut into ``radius + 2`` ranges, linked
+fingerprints agree in two ranges at least, so a BK-tree for each pair of values of each pair of ranges
+finds every link. Two ranges have so many values that few fingerprints share them, even in a large
+corpus. A tree grows with the corpus, so it is built in the task that its values are shuffled to
+instead of being broadcast from the driver. Values that many fingerprints share are cut into
 shards, and each shard's tree meets the queries of every other shard in a task of its own.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -96,12 +98,11 @@ def tree_links(bucket: np.ndarray, bits: np.ndarray, in_tree: np.ndarray, asks:
 
 def fingerprint_links(prints: DataFrame, radius: int = RADIUS, tree_rows: int = TREE_ROWS) -> DataFrame:
     """Links (a, b) that connect all fingerprints within ``radius`` bits; ``prints`` has distinct ``bits``."""
-    cuts = [64 * i // (radius + 1) for i in range(radius + 2)]
-    ranges = F.array(*[
-        F.shiftrightunsigned("bits", low).bitwiseAND(F.lit((1 << (high - low)) - 1 if high - low < 64 else -1))
-        for low, high in zip(cuts, cuts[1:])
-    ])
-    dealt = prints.select("bits", F.posexplode(ranges).alias("range", "value"))
+    cuts = [64 * i // (radius + 2) for i in range(radius + 3)]
+    masks = [(1 << high) - (1 << low) for low, high in zip(cuts, cuts[1:])]
+    pairs = [a | b for a, b in combinations(masks, 2)]
+    values = F.array(*[F.col("bits").bitwiseAND(F.lit(mask - (1 << 64) if mask >> 63 else mask).cast("long")) for mask in pairs])
+    dealt = prints.select("bits", F.posexplode(values).alias("range", "value"))
     crowded = saved(
         dealt.groupBy("range", "value").count().where(F.col("count") > tree_rows)
         .select("range", "value", F.ceil(F.col("count") / tree_rows).cast("int").alias("shards")), "crowded")
