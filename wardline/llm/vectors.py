@@ -10,6 +10,7 @@ tasks of their own.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -173,17 +174,18 @@ def near_duplicate_vectors(rows: DataFrame, cosine: float = COSINE, deviations:
 
     ``n_links`` counts the other rows within the threshold, ``component_id`` is the smallest vec_id
     that links reach, and ``kept`` marks the row with that id. Vectors that are null or zero or hold
-    null or non-finite numbers link with nothing. Neither do vectors whose length differs from the
-    commonest one.
+    null or non-finite numbers link with nothing, and vectors of different lengths never link. There is
+    a search of its own for each length.
     """
     vector = F.col("embedding")
     keyed = rows.select("vec_id", vector.alias("vector"), is_comparable(vector).alias("valid"))
-    length = keyed.where("valid").groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
-    valid = F.col("valid") & (F.size("vector") == (length["length"] if length else 0))
-    keyed = keyed.select("vec_id", F.when(valid, F.xxhash64("vector")).alias("node"), "vector")
+    keyed = keyed.select("vec_id", F.when(F.col("valid"), F.xxhash64("vector")).alias("node"), "vector")
     vectors = saved(keyed.where("node is not null").groupBy("node", "vector").agg(
         F.count("*").alias("copies"), F.min("vec_id").alias("smallest")), "vectors")
-    found = saved(vector_links(vectors.select("node", "vector", "copies"), cosine, deviations), "found")
+    lengths = sorted(row[0] for row in vectors.select(F.size("vector")).distinct().collect()) or [0]
+    found = saved(reduce(DataFrame.union, [
+        vector_links(vectors.where(F.size("vector") == length).select("node", "vector", "copies"), cosine, deviations)
+        for length in lengths]), "found")
     ids = smallest_ids(vectors.select("node", "smallest"), found.where("b is not null").select("a", "b"))
     counts = found.where("b is null").groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     known = saved(vectors.select("node", "copies").join(ids, "node").join(counts, "node", "left"), "known")
