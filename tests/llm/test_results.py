@@ -73,6 +73,22 @@ def test_vector_links_match_all_pairs(spark, monkeypatch, per_cell):
     assert all((got[k].n_links, got[k].component_id, got[k].kept) == (0, k, True) for k, _ in odd)
 
 
+def test_vectors_of_every_length_are_linked(spark):
+    rows = [(k, [1.0, 0.0, 0.0]) for k in range(4)] + [(k, [0.6, 0.8]) for k in (10, 11)] + [(12, [0.8, -0.6]), (13, [2.0])]
+    got = {r.vec_id: (r.n_links, r.component_id) for r in vectors.near_duplicate_vectors(
+        spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    assert got == {**{k: (3, 0) for k in range(4)}, 10: (1, 10), 11: (1, 10), 12: (0, 12), 13: (0, 13)}
+    assert vectors.near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>")).count() == 0
+
+
+def test_long_runs_of_white_space_are_tokenised():
+    tokenizer = packing.Tokenizer(packing.read_ranks())
+    for text in ("a" + " " * 150_000 + "b c", " " * 120_000, "x\n" + "\t \n" * 50_000 + "!", "\x1c" * 3 + " " * 100_001 + "\x1c"):
+        assert tokenizer.encode(text)[:-1].tolist() == tokenizer.encoding.encode_ordinary(text)
+    long = "a" + " " * 1_500_000 + "b"
+    assert tokenizer.encoding.decode(tokenizer.encode(long)[:-1].tolist()) == long
+
+
 def test_repeated_windows_match_brute_force(spark, monkeypatch):
     rng = random.Random(5)
     passage = made_up_text(rng, 90)

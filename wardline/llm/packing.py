@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,6 +17,8 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 
+#: Runs of white space that the split pattern can't take in one go.
+LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{100000,}")
 ROW_LENGTH = 2_048
 #: Tokens that a task holds before it packs them.
 POOL_TOKENS = 4_000_000
@@ -39,7 +42,13 @@ class Tokenizer:
 
     def encode(self, text: str | None) -> np.ndarray:
         """Ids of a whole text and the end-of-text id; only the latter for a null or empty text."""
-        return np.array(self.encoding.encode_ordinary(text or "") + [self.end], np.uint32)
+        text, ids, at = text or "", [], 0
+        for run in LONG_SPACE.finditer(text):
+            # such a run is one piece, but for its last sign, which goes with the word after it
+            end = run.end() - (run.end() < len(text))
+            ids += self.encoding.encode_ordinary(text[at: run.start()]) + self.encoding._encode_single_piece(text[run.start(): end])
+            at = end
+        return np.array(ids + self.encoding.encode_ordinary(text[at:]) + [self.end], np.uint32)
 
 
 class Capacities:
