@@ -16,6 +16,8 @@ from wardline.llm.common import saved
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents without any language: null texts and texts without a letter."""
     model = language.fit(docs)
+    if not model.within:  # nothing is labelled, so languages can't be told apart
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return docs.where(language.identify(docs, model)["lang_pred"] != language.UNKNOWN)
 
 
