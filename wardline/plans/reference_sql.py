@@ -155,7 +155,113 @@ SELECT encounter_id, patient_id, discharge_date, (next_date - discharge_date)::I
 FROM paired
 """
 
+
+
+def _money(c: str) -> str:
+    """Number text rounded to two places."""
+    return f"CASE WHEN regexp_full_match({_clean(c)}, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?') THEN try_cast({_clean(c)} AS DECIMAL(18,2)) END"
+
+
+RECEIVABLES_AGING = f"""
+WITH ends AS (
+  SELECT unnest([DATE '2025-01-31', DATE '2025-02-28', DATE '2025-03-31', DATE '2025-04-30', DATE '2025-05-31', DATE '2025-06-30']) AS as_of
+), claims AS (
+  SELECT as_of, {_clean('claim_id')} AS claim_id, {_clean('insurance_provider')} AS insurance_provider,
+         {_date('claim_billing_date')} AS billed_on, {_money('billed_amount')} AS billed, {_money('paid_amount')} AS paid
+  FROM ends JOIN claims_and_billing ON run_date <= as_of
+  WHERE {_key('billing_id')} IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY as_of, {_key('billing_id')} ORDER BY run_date DESC, line_no) = 1
+), denied AS (
+  SELECT as_of, claim_id, sum(amount) AS amount
+  FROM (
+    SELECT as_of, {_clean('claim_id')} AS claim_id, {_money('denied_amount')} AS amount
+    FROM ends JOIN denials ON run_date <= as_of
+    WHERE {_key('denial_id')} IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY as_of, {_key('denial_id')} ORDER BY run_date DESC, line_no) = 1)
+  GROUP BY ALL
+), owed AS (
+  SELECT c.as_of, insurance_provider, c.as_of - billed_on AS days, billed - paid - coalesce(amount, 0) AS amount
+  FROM claims c LEFT JOIN denied d ON c.as_of = d.as_of AND c.claim_id = d.claim_id
+)
+SELECT as_of, insurance_provider,
+       CASE WHEN days IS NULL THEN 'Undated' WHEN days <= 30 THEN '0-30' WHEN days <= 60 THEN '31-60'
+            WHEN days <= 90 THEN '61-90' ELSE 'Over 90' END AS age_band,
+       count(*)::BIGINT AS claims, sum(amount)::DECIMAL(38,2) AS outstanding
+FROM owed WHERE amount > 0 GROUP BY ALL
+"""
+
+
+def _drift_of(table: str, column: str) -> str:
+    return f"""
+SELECT '{table}' AS table_name, '{column}' AS column_name, m.month,
+       (SELECT count(*) FILTER (WHERE {_clean(column)} IS NULL) * 100.0 / count(*) FROM {table} WHERE date_trunc('month', run_date) = m.month)::DOUBLE AS missing_percent,
+       CASE WHEN m.earlier IS NOT NULL THEN (
+         SELECT count(DISTINCT {_clean(column)}) FROM {table} WHERE date_trunc('month', run_date) = m.month
+           AND {_clean(column)} NOT IN (SELECT {_clean(column)} FROM {table} WHERE run_date < m.month AND {_clean(column)} IS NOT NULL)) END::BIGINT AS new_values,
+       CASE WHEN m.earlier IS NOT NULL THEN (
+         SELECT sum(abs(here::DOUBLE / (sum_here) - there::DOUBLE / (sum_there))) / 2 FROM (
+           SELECT count(*) FILTER (WHERE date_trunc('month', run_date) = m.month) AS here,
+                  count(*) FILTER (WHERE date_trunc('month', run_date) = m.earlier) AS there,
+                  sum(here) OVER () AS sum_here, sum(there) OVER () AS sum_there
+           FROM {table} GROUP BY {_clean(column)})) END AS distance
+FROM (SELECT month, lag(month) OVER (ORDER BY month) AS earlier
+      FROM (SELECT DISTINCT date_trunc('month', run_date)::DATE AS month FROM {table})) m
+"""
+
+
+VALUE_DRIFT = " UNION ALL ".join(_drift_of(table, column) for table, columns in (
+    ("patients", ("gender", "ethnicity", "insurance_type", "marital_status")),
+    ("providers", ("department", "specialty", "inhouse")),
+    ("encounters", ("visit_type", "department", "admission_type", "status", "readmitted_flag")),
+    ("diagnoses", ("primary_flag", "chronic_flag")),
+    ("medications", ("route", "frequency")),
+    ("lab_tests", ("specimen_type", "test_result", "status")),
+    ("claims_and_billing", ("insurance_provider", "payment_method", "claim_status")),
+    ("denials", ("denial_reason_code", "appeal_filed", "appeal_status", "final_outcome")),
+) for column in columns)
+
+
+def _trail_of(table: str, first: str, others: str = "") -> str:
+    key = f"{first} AS k, {others or 'NULL'} AS rest"
+    return f"""
+SELECT '{table}' AS table_name, run_date, line_no,
+       CASE WHEN k IS NULL THEN 'rejected' WHEN place > 1 THEN 'duplicate' WHEN run_date < newest THEN 'superseded' ELSE 'loaded' END AS fate,
+       CASE WHEN k IS NOT NULL THEN number END::BIGINT AS fact_key, CASE WHEN k IS NOT NULL THEN newest END AS loaded_run_date
+FROM (
+  SELECT run_date, line_no, k, row_number() OVER (PARTITION BY k, rest, run_date ORDER BY line_no) AS place,
+         max(run_date) OVER (PARTITION BY k, rest) AS newest,
+         dense_rank() OVER (ORDER BY k IS NULL, k, rest NULLS FIRST) AS number
+  FROM (SELECT run_date, line_no, {key} FROM {table}))
+"""
+
+
+RECORD_LINEAGE = " UNION ALL ".join((
+    _trail_of("encounters", _key("encounter_id")),
+    _trail_of("claims_and_billing", _key("billing_id")),
+    # false sorts before true, so that nulls come first
+    _trail_of("lab_tests", _clean("lab_id"), "{" + ", ".join(
+        f"'has_{c}': {_clean(c)} IS NOT NULL, '{c}': {_clean(c)}" for c in ("encounter_id", "test_code")) + "}"),
+    _trail_of("denials", _key("denial_id")),
+))
+
+STREAM_RUN_STATUS = f"""
+WITH seen AS (
+  SELECT run_id, task_id, ts, log_id, coalesce(upper({_clean('level')}) = 'ERROR', false) AS failed,
+         NOT failed AND coalesce(CASE WHEN json_valid(metadata) THEN
+           json_type(metadata, '$.execution_time_seconds') IN ('DOUBLE', 'BIGINT', 'UBIGINT') END, false) AS completed
+  FROM run_log
+)
+SELECT run_id, task_id, count(*)::BIGINT AS events, count(*) FILTER (WHERE failed)::BIGINT AS failures,
+       count(*) FILTER (WHERE completed)::BIGINT AS completions, max(ts) AS last_event_at,
+       coalesce(arg_max(CASE WHEN failed THEN 'failed' ELSE 'completed' END, (ts, log_id)) FILTER (WHERE failed OR completed), 'open') AS status
+FROM seen GROUP BY run_id, task_id
+"""
+
 QUERIES = {
+    "receivables_aging": RECEIVABLES_AGING,
+    "value_drift": VALUE_DRIFT,
+    "record_lineage": RECORD_LINEAGE,
+    "stream_run_status": STREAM_RUN_STATUS,
     "readmissions_30_day": READMISSIONS_30_DAY,
     "table_census": TABLE_CENSUS,
     "slow_operations": SLOW_OPERATIONS,

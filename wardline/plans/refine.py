@@ -22,6 +22,7 @@ from wardline.operators import select as select_ops
 from wardline.operators.scd2 import scd2_from_history
 from wardline.operators.select import first_per_group, latest_per_key
 from wardline.plans import specs
+from wardline.plans.receivables import claim_balances
 from wardline.plans.silver import latest, typed, with_keys
 from wardline.plans.star import Star, calendar_key
 from wardline.sources.extracts import Extracts
@@ -259,21 +260,13 @@ def abnormal_flag(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def billing_measures(spark: SparkSession, source_dir: str) -> DataFrame:
     x = _x(spark, source_dir)
-    claims = latest(x.claims_and_billing, specs.CLAIMS)
-    denials = latest(x.denials, specs.DENIALS)
-    denied = denials.where(F.col("claim_id").isNotNull()).groupBy("claim_id").agg(
-        F.sum("denied_amount").alias("denied_amount")
-    )
-    df = claims.join(denied, "claim_id", "left").withColumn(
-        "denied_amount", F.coalesce(F.col("denied_amount"), F.lit(0)).cast("decimal(18,2)")
-    )
-    billed, paid = F.col("billed_amount"), F.col("paid_amount")
+    df = claim_balances(latest(x.claims_and_billing, specs.CLAIMS), latest(x.denials, specs.DENIALS))
     return df.select(
         "billing_id",
         "denied_amount",
         measures.percent_of("paid_amount", "billed_amount").alias("collection_rate"),
         measures.percent_of("denied_amount", "billed_amount").alias("denial_rate"),
-        (billed - paid - F.col("denied_amount")).cast("decimal(18,2)").alias("outstanding_amount"),
+        "outstanding_amount",
     )
 
 

@@ -62,6 +62,16 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not move {src} to {dst}")
 
 
+def stream_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """``<source_dir>/<name>.parquet``, a file or a folder, as a stream of its files."""
+    path = f"{source_dir.rstrip('/')}/{name}.parquet"
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    if is_directory(spark, path):
+        return reader.parquet(path)
+    # a single file: stream its folder, keeping only that file name
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(source_dir)
+
+
 class VersionedTable:
     """One published table with atomic, versioned replacement."""
 
