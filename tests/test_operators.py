@@ -75,3 +75,14 @@ def test_head_rows_follow_file_order(spark):
 def test_dashboard_jobs_take_parameters(spark, small):
     assert hospital.top_departments(spark, small, k=2).count() == 2
     assert hospital.total_billed(spark, small, days=30).first()[0] < hospital.total_billed(spark, small).first()[0]
+
+
+def test_unique_column_is_checked_in_the_same_pass(spark):
+    df = spark.createDataFrame([("x", "a", 1), ("x", "a", -1), ("x", None, 2), ("x", None, -2), ("y", "a", 3)], "part string, k string, v int")
+    rows = q.run_row_checks(df, "t", [q.in_range("v", 0), q.not_null("k")], ["part"], unique="k").collect()
+    got = {(r.part, r.check_name): (r.element_count, r.unexpected_count, r.success) for r in rows}
+    assert got == {
+        ("x", "range"): (4, 2, False), ("x", "not_null"): (4, 2, False), ("x", "unique"): (2, 2, False),
+        ("y", "range"): (1, 0, True), ("y", "not_null"): (1, 0, True), ("y", "unique"): (1, 0, True)}
+    none = q.run_row_checks(df.limit(0), "t", [q.not_null("k")], unique="k").collect()
+    assert [(r.check_name, r.element_count, r.success) for r in none] == [("not_null", 0, True), ("unique", 0, True)]

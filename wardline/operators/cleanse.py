@@ -162,10 +162,9 @@ def audit_columns(
 
 def type_columns(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Dates, then text and numbers, as the spec types them (no fills, no dedup)."""
-    df = standardize_dates(df, spec.dates)
-    df = clean_strings(df, spec.text)
-    df = coerce_integers(df, spec.integers)
-    return coerce_decimals(df, spec.decimals)
+    typed = {c: parse_dmy_date for c in spec.dates} | {c: clean_text for c in spec.text}
+    typed |= {c: parse_integer for c in spec.integers} | {c: parse_decimal for c in spec.decimals}
+    return df.withColumns({c: typed[c](c) for c in _present(df, list(typed))})
 
 
 def cleanse_table(

@@ -1,9 +1,10 @@
 """Data-quality checks as DataFrame jobs.
 
 Row-level checks (not null, range, pattern, accepted values) are expressions:
-a whole suite over one table is evaluated by a single aggregate pass and then
-unpivoted into one result row per check. Checks that need grouping (unique
-keys, orphans) each cost one shuffle and aggregate map-side before it.
+a whole suite over one table, with a unique key if it has one, is evaluated in
+a single pass and then unpivoted into one result row per check. Other checks
+that need grouping (orphans, further unique columns) each cost one shuffle and
+aggregate map-side before it.
 
 Every result row has the same shape: table, check, column, element_count,
 unexpected_count, unexpected_percent, success. Value checks ignore nulls, and
@@ -18,6 +19,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardline.functions.text import sql_name, sql_text
+
 RESULT_SCHEMA = (
     "table_name string, check_name string, column_name string, element_count bigint, "
     "unexpected_count bigint, unexpected_percent double, success boolean"
@@ -36,7 +39,7 @@ class RowCheck:
 
 
 def not_null(column: str) -> RowCheck:
-    return RowCheck("not_null", column, F.lit(True), F.col(column).isNull())
+    return RowCheck("not_null", column, F.expr("true"), F.expr(f"{sql_name(column)} IS NULL"))
 
 
 def in_range(column: str, lo=None, hi=None, mostly: float = 1.0) -> RowCheck:
@@ -50,8 +53,8 @@ def in_range(column: str, lo=None, hi=None, mostly: float = 1.0) -> RowCheck:
 
 
 def matches(column: str, pattern: str) -> RowCheck:
-    c = F.col(column)
-    return RowCheck("regex", column, c.isNotNull(), ~c.rlike(pattern))
+    c = sql_name(column)
+    return RowCheck("regex", column, F.expr(f"{c} IS NOT NULL"), F.expr(f"NOT {c} RLIKE {sql_text(pattern)}"))
 
 
 def accepted_values(column: str, values: Sequence[str]) -> RowCheck:
@@ -65,37 +68,36 @@ def predicate(name: str, failed: Column, column: str = "") -> RowCheck:
 
 
 def run_row_checks(
-    df: DataFrame, table: str, checks: Sequence[RowCheck], group_cols: Sequence[str] = ()
+    df: DataFrame, table: str, checks: Sequence[RowCheck], group_cols: Sequence[str] = (), unique: str | None = None
 ) -> DataFrame:
-    """Evaluate all checks in one aggregate pass; one result row per check (and group)."""
-    aggs = []
+    """Evaluate all checks in one pass; one result row per check (and group).
+
+    With a ``unique`` column, rows are counted per value first, and one more result row tells how many
+    rows share their value with another row (nulls ignored).
+    """
+    flags, counts, results = [], [], []
     for i, ch in enumerate(checks):
-        aggs.append(F.count_if(ch.counted).alias(f"e{i}"))
-        aggs.append(F.count_if(ch.counted & F.coalesce(ch.failed, F.lit(False))).alias(f"u{i}"))
-    totals = df.groupBy(*group_cols).agg(*aggs)
-    rows = [
-        F.struct(
-            F.lit(table).alias("table_name"),
-            F.lit(ch.check_name).alias("check_name"),
-            F.lit(ch.column).alias("column_name"),
-            F.col(f"e{i}").alias("element_count"),
-            F.col(f"u{i}").alias("unexpected_count"),
-            F.lit(ch.mostly).alias("__mostly"),
-        )
-        for i, ch in enumerate(checks)
-    ]
-    out = totals.select(*group_cols, F.inline(F.array(*rows)))
-    return _finish(out, group_cols)
-
-
-def _finish(df: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
-    """Percent and success from counts and the ``__mostly`` share."""
-    e, u = F.col("element_count"), F.col("unexpected_count")
-    pct = F.when(e > 0, u * F.lit(100.0) / e).otherwise(F.lit(0.0))
-    ok = F.when(e == 0, F.lit(True)).otherwise((F.lit(1.0) - u / e) >= F.col("__mostly"))
-    return df.select(
-        *group_cols, "table_name", "check_name", "column_name", "element_count", "unexpected_count",
-        pct.alias("unexpected_percent"), ok.alias("success"),
+        flags += [ch.counted.alias(f"__c{i}"), ch.failed.alias(f"__f{i}")]
+        counts += [(f"__e{i}", f"__c{i}"), (f"__u{i}", f"__c{i} AND __f{i}")]
+        results.append((ch.check_name, ch.column, f"__e{i}", f"__u{i}", ch.mostly))
+    rows = df.select(*group_cols, *([F.col(unique).alias("__value")] if unique else []), *flags)
+    totals = [F.expr(f"count_if({condition}) AS {name}") for name, condition in counts]
+    if unique:
+        rows = rows.groupBy(*group_cols, "__value").agg(F.expr("count(1) AS __n"), *totals)
+        present = "__value IS NOT NULL"
+        totals = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name, _ in counts] + [
+            F.expr(f"coalesce(sum(__n) FILTER (WHERE {present}), 0) AS __present"),
+            F.expr(f"coalesce(sum(__n) FILTER (WHERE {present} AND __n > 1), 0) AS __repeated")]
+        results.append(("unique", unique, "__present", "__repeated", 1.0))
+    values = ", ".join(
+        f"{sql_text(table)}, {sql_text(name)}, {sql_text(column)}, {counted}, {failed}, {float(mostly)!r}D"
+        for name, column, counted, failed, mostly in results)
+    out = rows.groupBy(*group_cols).agg(*totals).select(*group_cols, F.expr(
+        f"stack({len(results)}, {values}) AS (table_name, check_name, column_name, element_count, unexpected_count, __mostly)"))
+    return out.selectExpr(
+        *map(sql_name, group_cols), "table_name", "check_name", "column_name", "element_count", "unexpected_count",
+        "if(element_count > 0, unexpected_count * 100.0D / element_count, 0.0D) AS unexpected_percent",
+        "if(element_count > 0, 1.0D - unexpected_count / element_count >= __mostly, true) AS success",
     )
 
 
@@ -191,19 +193,10 @@ def run_suite(df: DataFrame, suite: Suite) -> DataFrame:
                 [(suite.table, f"{c.check_name}", c.column, 0, 1, 100.0, False) for c in missing], RESULT_SCHEMA
             )
         )
-    if present:
-        parts.append(run_row_checks(df, suite.table, present))
-    for col in suite.unique_columns:
-        u = unique_check(df, suite.table, col)
-        parts.append(
-            u.select(
-                "table_name", F.lit("unique").alias("check_name"), "column_name",
-                F.col("element_count"), F.col("unexpected_rows").alias("unexpected_count"),
-                F.when(F.col("element_count") > 0, F.col("unexpected_rows") * 100.0 / F.col("element_count"))
-                .otherwise(0.0).alias("unexpected_percent"),
-                "success",
-            )
-        )
+    if present or suite.unique_columns:
+        parts.append(run_row_checks(df, suite.table, present, unique=next(iter(suite.unique_columns), None)))
+    for col in suite.unique_columns[1:]:
+        parts.append(run_row_checks(df, suite.table, (), unique=col))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -347,18 +347,7 @@ def silver_results(spark: SparkSession, source_dir: str, by_run: bool = False) -
     for t, suite in suites.items():
         df = per_run(x.table(t), specs.SPECS[t])
         if by_run:
-            rows = q.run_row_checks(df, t, list(suite.row_checks), ["run_date"])
-            for col in suite.unique_columns:
-                u = q.unique_check(df, t, col, ["run_date"])
-                rows = rows.unionByName(
-                    u.select(
-                        "run_date", "table_name", F.lit("unique").alias("check_name"), "column_name", "element_count",
-                        F.col("unexpected_rows").alias("unexpected_count"),
-                        F.when(F.col("element_count") > 0, F.col("unexpected_rows") * 100.0 / F.col("element_count"))
-                        .otherwise(0.0).alias("unexpected_percent"),
-                        "success",
-                    )
-                )
+            rows = q.run_row_checks(df, t, suite.row_checks, ["run_date"], next(iter(suite.unique_columns), None))
         else:
             rows = q.run_suite(df, suite)
         parts.append(rows.withColumns({"suite_name": F.lit(suite.name), "layer": F.lit(suite.layer)}))
