@@ -236,3 +236,11 @@ def test_languages_and_toxicity_on_held_out_texts(spark):
     assert all(lexicon.score(f"ba ce {w} di") >= 0.5 for w in (
         "b l o r f y!", "b l o r f y.", '"b l o r f y"', "(b l o r f y)", "b  l  o  r  f  y", "blo rfy", "bl 0r fy,", "b. l. o. r. f. y."))
     assert all(lexicon.score(made_up_text(rng, 50)) < 0.5 for _ in range(20))
+
+
+def test_rare_insults_are_learnt_from_all_labelled_texts(spark):
+    rng = random.Random(5)
+    # made up for the test: "blorfy" plays an insult that few of many toxic texts have
+    labelled = [(made_up_text(rng, 4) + (" blorfy" if k % 300 == 1 else ""), k % 2) for k in range(18_000)]
+    lexicon = toxicity.fit(spark.createDataFrame(labelled, "text string, toxic int"))
+    assert lexicon.score("ba ce bl0rfy di") >= 0.5 > lexicon.score("ba ce di")

@@ -11,13 +11,14 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.functions import arrow_udf
 
-from wardline.llm.common import label_sample, saved
+from wardline.llm.common import saved
 
 #: Letters that a sign can stand for.
 LOOKALIKES = {
@@ -29,11 +30,11 @@ SEPARATORS = frozenset(" \t\n\r._-*~'`,;:/\\")
 #: and of dropping any other sign.
 LOOKALIKE_COST, REPEAT_COST, PART_COST, DROP_COST = 0.5, 0.5, 4.0, 7.0
 
-#: Texts of each label that the models are fitted on.
-TEXTS_PER_LABEL = 3_000
 #: Evidence in nats that a lexicon entry needs, enough for none in ten million to pass by chance.
 EVIDENCE = 18.0
 PREFIXES = (4, 5)
+#: Commonest characters that the character model tells apart; it takes all others for one.
+LETTERS = 120
 CACHED_WORDS = 200_000
 
 _EDGES = "\"#%&*.,;:?)]}[{<>^=~_-/\\'`"
@@ -48,16 +49,12 @@ _SPACED = re.compile(r"(?<!\S)\S(?:[ ._*-]\S){2,}(?!\S)")
 class CharacterModel:
     """Log probability of a character after the two before it; a blank stands at both ends of a word."""
 
-    def __init__(self, words: Counter):
-        triples = Counter()
-        for word, times in words.items():
-            padded = f"  {word} "
-            for k in range(2, len(padded)):
-                triples[padded[k - 2: k + 1]] += times
+    def __init__(self, triples: Counter):
+        """``triples`` counts each three characters in a row, words having two blanks before and one behind."""
         letters = Counter()
         for triple, times in triples.items():
             letters[triple[2]] += times
-        self.id = {c: k for k, (c, _) in enumerate(letters.most_common(120), 1)}
+        self.id = {c: k for k, (c, _) in enumerate(letters.most_common(LETTERS), 1)}
         size = len(self.id) + 1
         counts = np.zeros((size, size, size))
         for triple, times in triples.items():
@@ -135,6 +132,7 @@ class Lexicon(dict):
         self.restorer, self.entries, self.base = restorer, entries, base
         self.stems = {end[:n] for end in (entry.rstrip("*") for entry in entries) for n in range(1, len(end) + 1)}
         self.steps: dict[tuple[str, str], frozenset[str]] = {}
+        self.begun: dict[str, frozenset[str]] = {}
 
     def __missing__(self, word: str) -> float:
         found = max((self.entries.get(entry, self.base) for part in self.restorer[word].split()
@@ -159,14 +157,26 @@ class Lexicon(dict):
         found = self.steps[stem, piece] = frozenset(reached - {""})
         return found
 
+    def _begins(self, piece: str) -> frozenset[str]:
+        """Beginnings of entries that the whole ``piece`` can spell."""
+        if len(self.begun) >= CACHED_WORDS:
+            self.begun.clear()
+        found = self.begun[piece] = self._onwards("", piece)
+        return found
+
     def spaced(self, pieces: list[str]) -> list[str]:
         """Spans of several ``pieces`` that can spell an entry, with and without brackets and marks at the ends.
 
         A word may be cut into any pieces. The beginning of one must be spelled in single letters, as
         ordinary words next to each other often make one by chance.
         """
-        spans, active, steps = [], {}, self.steps
+        spans, active, steps, begun = [], {}, self.steps, self.begun
         for k, piece in enumerate(pieces):
+            begins = begun.get(piece)
+            if begins is None:
+                begins = self._begins(piece)
+            if not begins and not active:
+                continue
             after = {}
             for stem, start in active.items():
                 found = steps.get((stem, piece))
@@ -176,8 +186,7 @@ class Lexicon(dict):
                         span = " ".join(pieces[start: k + 1])
                         spans += [span, span.strip(_OUTER)]
                     after[longer] = max(start, after.get(longer, 0))
-            found = steps.get(("", piece))
-            for stem in self._onwards("", piece) if found is None else found:
+            for stem in begins:
                 after[stem] = k
             active = after
         return spans
@@ -188,59 +197,66 @@ class Lexicon(dict):
         return max(map(self.__getitem__, pieces + self.spaced(pieces)), default=self.base)
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int = TEXTS_PER_LABEL) -> tuple[DataFrame, dict[int, int]]:
-    """Rows (text, toxic) to fit on, and how many texts have each label.
+def letter_triples(texts: DataFrame) -> Counter:
+    """How often each three characters follow each other in the plain words of the column ``text``."""
+    def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, triples = Counter(), Counter()
 
-    ``docs`` has doc_id and text, ``labels`` doc_id and toxic. They are joined on hashes of the texts;
-    only the texts of the bounded sample are read.
-    """
-    hashed = saved(docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("pick")), "hashes")
-    known = saved(hashed.join(labels.where("toxic is not null").select("doc_id", "toxic"), "doc_id"), "known")
-    totals = {row["toxic"]: row["count"] for row in known.groupBy("toxic").count().collect()}
-    chosen = known.groupBy("toxic", F.pmod("pick", F.lit(per_label)).alias("slot")).agg(
-        F.min(F.struct("pick", "doc_id")).alias("least")).select("least.doc_id", "toxic")
-    return docs.select("doc_id", "text").join(F.broadcast(saved(chosen, "chosen")), "doc_id").select("text", "toxic"), totals
+        def spell() -> None:
+            for word, times in words.items():
+                padded = f"  {word} "
+                for k in range(len(padded) - 2):
+                    triples[padded[k: k + 3]] += times
+            words.clear()
 
+        for batch in batches:
+            for text in batch["text"]:
+                words.update(_PLAIN.findall((text.as_py() or "").lower()))
+            if len(words) >= CACHED_WORDS:
+                spell()
+        spell()
+        yield pa.RecordBatch.from_arrays([pa.array(triples.keys(), pa.string()), pa.array(triples.values(), pa.int64())], ["triple", "times"])
 
-def fit(labelled: DataFrame, per_label: int = TEXTS_PER_LABEL, totals: dict[int, int] | None = None) -> Lexicon:
-    """A lexicon from rows of (text, toxic), toxic being 0 or 1, fitted on ``per_label`` texts of each.
+    found = saved(texts.select("text").mapInArrow(counted, "triple string, times long"), "spellings")
+    letters = found.groupBy(F.substring("triple", 3, 1).alias("letter")).agg(F.sum("times").alias("times")).where("letter <> ' '")
+    known = "".join(r["letter"] for r in letters.orderBy(F.desc("times"), "letter").limit(LETTERS - 1).collect())
+    # any other letter counts as the same one, so that the triples stay few in any script
+    triple = F.regexp_replace("triple", f"[^ {known}]", "\ufffd").alias("triple")
+    return Counter({r["triple"]: r["times"] for r in found.groupBy(triple).agg(F.sum("times").alias("times")).collect()})
+
+
+def fit(labelled: DataFrame, written: DataFrame | None = None) -> Lexicon:
+    """A lexicon from all rows of (text, toxic), toxic being 0 or 1.
 
     An entry is a word, or the beginning of one followed by ``*``. A word counts once for each word
     that stands before it, so that copies of one text don't count again. A beginning counts once for
     each word that has it, so that it needs more than one common word. Rows without a text or label
-    teach nothing; without any toxic row, every text scores near 0. ``totals`` has the number of texts
-    of each label where ``labelled`` is a sample already.
+    teach nothing; without any toxic row, every text scores near 0. Spelling is learnt from the texts
+    of ``written``, labelled or not, and otherwise from ``labelled``.
     """
     spark = labelled.sparkSession
-    sample = saved(label_sample(labelled, "toxic", "text", per_label), "labelled")
-    counts = totals or {r["toxic"]: r["count"] for r in labelled.where("text is not null").groupBy("toxic").count().collect()}
-    taken = {row["label"]: row["count"] for row in sample.groupBy("label").count().collect()}
+    labelled = labelled.where("text IS NOT NULL AND toxic IS NOT NULL")
+    counts = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
     base = (counts.get(1, 0) + 0.01) / (counts.get(1, 0) + counts.get(0, 0) + 1)
-    # clean texts are thinned out more than toxic ones, which the weight makes up for
-    weight = (counts.get(0, 0) / max(taken.get(0, 0), 1)) / max(counts.get(1, 0) / max(taken.get(1, 0), 1), 1e-9)
-
-    plain = F.lower("text")
-    words = sample.select(F.explode(F.split(plain, r"[^\p{L}]+")).alias("word")).where("word <> ''")
-    model = CharacterModel(Counter({r["word"]: r["count"] for r in words.groupBy("word").count()
-                                    .orderBy(F.desc("count"), "word").limit(50_000).collect()}))
+    model = CharacterModel(letter_triples(labelled if written is None else written))
     shared = spark.sparkContext.broadcast(Restorer(model))
 
     @arrow_udf("array<string>")
     def restored(texts: pa.Array) -> pa.Array:
         return pa.array([shared.value.words(t.as_py()) for t in texts], pa.list_(pa.string()))
 
-    entries = F.array(F.struct(F.col("word").alias("entry"), "before"), *[
-        F.struct(F.concat(F.substring("word", 1, n), F.lit("*")).alias("entry"), F.xxhash64("word").alias("before"))
-        for n in PREFIXES])
-    uses = (
-        sample.select("label", restored("text").alias("words"))
-        .select("label", F.explode(F.arrays_zip("words", F.concat(F.array(F.lit("")), "words").alias("before"))).alias("pair"))
-        .select("label", F.col("pair.words").alias("word"), F.xxhash64("pair.before").alias("before")).where("word is not null")
-        .select("label", F.explode(entries).alias("use")).select("label", "use.*")
-        .groupBy("entry", "before").agg(F.max("label").alias("toxic"), F.min("label").alias("least"))
-        .groupBy("entry").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("least")).alias("clean"))
+    words = (
+        labelled.select("toxic", restored("text").alias("words"))
+        .select("toxic", F.explode(F.arrays_zip("words", F.concat(F.array(F.lit("")), "words").alias("before"))).alias("pair"))
+        .select("toxic", F.col("pair.words").alias("word"), F.xxhash64("pair.before").alias("before")).where("word is not null")
+        .groupBy("word", "before").agg(F.max("toxic").alias("toxic"), (1 - F.min("toxic")).alias("clean"))
+        .groupBy("word").agg(*[f(c).alias(f"{name}_{c}") for c in ("toxic", "clean") for name, f in (("uses", F.sum), ("any", F.max))])
     )
-    uses = saved(uses, "uses")
+    entries = F.array(F.struct(F.col("word").alias("entry"), F.col("uses_toxic").alias("toxic"), F.col("uses_clean").alias("clean")), *[
+        F.struct(F.concat(F.substring("word", 1, n), F.lit("*")).alias("entry"), F.col("any_toxic").cast("long").alias("toxic"),
+                 F.col("any_clean").cast("long").alias("clean")) for n in PREFIXES])
+    uses = saved(words.select(F.explode(entries).alias("use")).select("use.*").groupBy("entry").agg(
+        F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")), "uses")
     total = uses.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).first()
     if not total["toxic"] or not total["clean"]:
         return Lexicon(shared.value, {}, base)
@@ -249,7 +265,7 @@ def fit(labelled: DataFrame, per_label: int = TEXTS_PER_LABEL, totals: dict[int,
     rate = F.col("toxic") / many
     surprise = F.col("toxic") * F.log(rate / share) + F.when(
         F.col("clean") > 0, F.col("clean") * F.log((1 - rate) / (1 - share))).otherwise(0.0)
-    chance = (F.col("toxic") + base) / (F.col("toxic") + F.col("clean") * weight + 1)
+    chance = (F.col("toxic") + base) / (many + 1)
     found = uses.where((rate > share) & (surprise > EVIDENCE)).select("entry", chance.alias("chance")).where("chance >= 0.5")
     return Lexicon(Restorer(model), {r["entry"]: r["chance"] for r in found.collect()}, base)
 
@@ -270,7 +286,7 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "toxic")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
-    sample, totals = labelled_sample(docs.where(~held_out), labels)
-    lexicon = fit(sample, totals=totals)
+    known = docs.where(~held_out).select("doc_id", "text")
+    lexicon = fit(known.join(labels, "doc_id").select("text", "toxic"), known.select("text"))
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity(docs, lexicon).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
