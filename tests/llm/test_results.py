@@ -244,3 +244,18 @@ def test_rare_insults_are_learnt_from_all_labelled_texts(spark):
     labelled = [(made_up_text(rng, 4) + (" blorfy" if k % 300 == 1 else ""), k % 2) for k in range(18_000)]
     lexicon = toxicity.fit(spark.createDataFrame(labelled, "text string, toxic int"))
     assert lexicon.score("ba ce bl0rfy di") >= 0.5 > lexicon.score("ba ce di")
+
+
+def test_uses_of_words_and_labels_take_little_room(spark, monkeypatch):
+    # made up for the test: "blorfy" plays an insult
+    texts = spark.createDataFrame([(k, "you blorfy man you blorfy man") for k in range(50)], "doc_id long, text string").coalesce(1)
+    labels = spark.createDataFrame([(k, k % 2) for k in range(0, 50, 5)], "doc_id long, toxic int")
+    monkeypatch.setattr(toxicity, "SENT_LABELS", 4)
+    labelled = toxicity.labelled_texts(texts, labels)
+    assert sorted(r.toxic for r in labelled.collect()) == [0] * 5 + [1] * 5
+    assert "SortMergeJoin" not in labelled._jdf.queryExecution().toString()
+    restorer = toxicity.Restorer(toxicity.CharacterModel(Counter({"  y": 1, " yo": 1})))
+    uses = toxicity.word_uses(labelled.coalesce(1), spark.sparkContext.broadcast(restorer)).collect()
+    # "you" stands first and after "man", in toxic texts and in others
+    assert {r.word: len(set(r.uses)) for r in uses} == {"you": 4, "blorfy": 2, "man": 2}
+    assert len(uses) == 3 and all(len(r.uses) == len(set(r.uses)) for r in uses)

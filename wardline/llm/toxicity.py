@@ -10,11 +10,15 @@ Pieces between blanks are read as one span wherever they can spell a lexicon ent
 from __future__ import annotations
 
 import re
+import sys
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from functools import reduce
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.functions import arrow_udf
 
@@ -36,11 +40,16 @@ PREFIXES = (4, 5)
 #: Commonest characters that the character model tells apart; it takes all others for one.
 LETTERS = 120
 CACHED_WORDS = 200_000
+#: Characters whose triples are counted at once, and uses of words that a task gathers before it passes them on.
+SPELLED_SIGNS, LISTED_USES = 1_000_000, 4_000_000
+#: Labels that are sent to all tasks at once.
+SENT_LABELS = 1_000_000
 
 _EDGES = "\"#%&*.,;:?)]}[{<>^=~_-/\\'`"
 #: Signs around a span that may be marks rather than letters.
 _OUTER = _EDGES + "(!|¡¿“”„‘’«»…"
 _PLAIN = re.compile(r"[^\W\d_]+")
+_NOTHING = frozenset()
 _REPEATED = re.compile(r"(.)\1+")
 #: Single signs parted by one separator each, as in "b a d".
 _SPACED = re.compile(r"(?<!\S)\S(?:[ ._*-]\S){2,}(?!\S)")
@@ -109,10 +118,12 @@ class Restorer(dict):
         super().__init__()
         self.model = model
 
-    def __missing__(self, word: str) -> str:
+    def restored(self, word: str) -> str:
         core = word.rstrip(_EDGES + "!").lstrip(_EDGES)
-        found = core if _PLAIN.fullmatch(core) else self.model.restore(core)
-        found = _REPEATED.sub(r"\1", found)
+        return _REPEATED.sub(r"\1", core if core.isalpha() or _PLAIN.fullmatch(core) else self.model.restore(core))
+
+    def __missing__(self, word: str) -> str:
+        found = self.restored(word)
         if len(self) >= CACHED_WORDS:
             self.clear()
         self[word] = found
@@ -134,14 +145,18 @@ class Lexicon(dict):
         self.steps: dict[tuple[str, str], frozenset[str]] = {}
         self.begun: dict[str, frozenset[str]] = {}
 
-    def __missing__(self, word: str) -> float:
-        found = max((self.entries.get(entry, self.base) for part in self.restorer[word].split()
-                     for entry in (part, *(f"{part[:n]}*" for n in PREFIXES))), default=self.base)
+    def _keep(self, word: str, parts: list[str]) -> float:
+        """Note the highest chance among the restored ``parts`` of a written word."""
+        chance, base = self.entries.get, self.base
+        found = max([chance(part, base) for part in parts] + [chance(part[:n] + "*", base) for part in parts for n in PREFIXES], default=base)
         if len(self) >= CACHED_WORDS:
             self.clear()
         self[word] = found
         return found
 
+    def __missing__(self, word: str) -> float:
+        return self._keep(word, self.restorer.restored(word).split())
+
     def _onwards(self, stem: str, piece: str) -> frozenset[str]:
         """Beginnings of entries that ``stem`` and any reading of the whole ``piece`` spell."""
         reached = {stem}
@@ -161,7 +176,14 @@ class Lexicon(dict):
         """Beginnings of entries that the whole ``piece`` can spell."""
         if len(self.begun) >= CACHED_WORDS:
             self.begun.clear()
-        found = self.begun[piece] = self._onwards("", piece)
+        core = piece.strip(_EDGES)
+        if core.isalpha():  # spells only itself, and entries have no doubled letters
+            plain = _REPEATED.sub(r"\1", core)
+            self._keep(piece, [plain])
+            found = frozenset((plain,)) if plain in self.stems else _NOTHING
+        else:
+            found = self._onwards("", piece)
+        self.begun[piece] = found
         return found
 
     def spaced(self, pieces: list[str]) -> list[str]:
@@ -170,14 +192,14 @@ class Lexicon(dict):
         A word may be cut into any pieces. The beginning of one must be spelled in single letters, as
         ordinary words next to each other often make one by chance.
         """
-        spans, active, steps, begun = [], {}, self.steps, self.begun
-        for k, piece in enumerate(pieces):
-            begins = begun.get(piece)
-            if begins is None:
-                begins = self._begins(piece)
+        spans, active, steps = [], {}, self.steps
+        begun = [self._begins(piece) if begins is None else begins for piece, begins in zip(pieces, map(self.begun.get, pieces))]
+        if not any(begun):
+            return spans
+        for k, begins in enumerate(begun):
             if not begins and not active:
                 continue
-            after = {}
+            piece, after = pieces[k], {}
             for stem, start in active.items():
                 found = steps.get((stem, piece))
                 for longer in self._onwards(stem, piece) if found is None else found:
@@ -194,28 +216,49 @@ class Lexicon(dict):
     def score(self, text: str | None) -> float:
         """The highest chance among the words of a whole text."""
         pieces = (text or "").lower().split()
-        return max(map(self.__getitem__, pieces + self.spaced(pieces)), default=self.base)
+        return max(map(self.__getitem__, {*pieces, *self.spaced(pieces)}), default=self.base)
+
+
+class Numbers(dict):
+    """Numbers of different words, in the order in which they are first asked for."""
+
+    def __missing__(self, word: str) -> int:
+        self[word] = found = len(self)
+        return found
 
 
 def letter_triples(texts: DataFrame) -> Counter:
     """How often each three characters follow each other in the plain words of the column ``text``."""
     def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, triples = Counter(), Counter()
+        known, letter = np.zeros(sys.maxunicode + 1, bool), np.zeros(sys.maxunicode + 1, bool)
+        triples, lines, size = Counter(), [], 0
 
         def spell() -> None:
-            for word, times in words.items():
-                padded = f"  {word} "
-                for k in range(len(padded) - 2):
-                    triples[padded[k: k + 3]] += times
-            words.clear()
+            signs = np.frombuffer("\n".join(["", *lines, ""]).lower().encode("utf-32-le", "surrogatepass"), np.uint32)
+            new = np.unique(signs[~known[signs]])
+            known[new], letter[new] = True, [bool(_PLAIN.fullmatch(chr(c))) for c in new]
+            plain = letter[signs]
+            # each word with one blank behind it; a second one before it is added below
+            signs = np.where(plain, signs, ord(" "))[plain | np.roll(plain, 1)].astype(np.int64)
+            ends = signs == ord(" ")
+            first, second = np.roll(signs, 2), np.roll(signs, 1)
+            first[np.roll(ends, 1)] = ord(" ")
+            if len(signs):
+                second[0] = first[0] = ord(" ")
+                first[1] = ord(" ")
+            for key, times in zip(*map(np.ndarray.tolist, np.unique(first << 42 | second << 21 | signs, return_counts=True))):
+                triples[key] += times
 
         for batch in batches:
-            for text in batch["text"]:
-                words.update(_PLAIN.findall((text.as_py() or "").lower()))
-            if len(words) >= CACHED_WORDS:
-                spell()
+            for text in batch["text"].to_pylist():
+                lines.append(text or "")
+                size += len(lines[-1])
+                if size > SPELLED_SIGNS:
+                    spell()
+                    lines, size = [], 0
         spell()
-        yield pa.RecordBatch.from_arrays([pa.array(triples.keys(), pa.string()), pa.array(triples.values(), pa.int64())], ["triple", "times"])
+        names = ["".join(chr(key >> shift & 0x1FFFFF) for shift in (42, 21, 0)) for key in triples]
+        yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), pa.array(triples.values(), pa.int64())], ["triple", "times"])
 
     found = saved(texts.select("text").mapInArrow(counted, "triple string, times long"), "spellings")
     letters = found.groupBy(F.substring("triple", 3, 1).alias("letter")).agg(F.sum("times").alias("times")).where("letter <> ' '")
@@ -225,6 +268,40 @@ def letter_triples(texts: DataFrame) -> Counter:
     return Counter({r["triple"]: r["times"] for r in found.groupBy(triple).agg(F.sum("times").alias("times")).collect()})
 
 
+def word_uses(labelled: DataFrame, restorer: Broadcast[Restorer]) -> DataFrame:
+    """Restored words of (text, toxic) with the array ``uses``: a hash of each different word before it.
+
+    The lowest bit of a hash tells whether the text is toxic. Each task lists a word once with all its
+    uses, which takes far less room than a row for each use; other tasks may list the same uses.
+    """
+    def used(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def listed() -> pa.RecordBatch:
+            keys = np.unique(np.concatenate(pairs))
+            names = list(number)
+            hashes = np.fromiter((int.from_bytes(blake2b(name.encode(), digest_size=8).digest(), "little") for name in names), np.uint64, len(names))
+            word, uses = keys >> 32, hashes[keys >> 1 & 0x7FFFFFFF].view(np.int64) & -2 | keys & 1
+            starts = np.flatnonzero(np.diff(word, prepend=-1))
+            return pa.RecordBatch.from_arrays([
+                pa.array([names[k] for k in word[starts].tolist()], pa.string()),
+                pa.ListArray.from_arrays(pa.array(np.append(starts, len(uses)), pa.int32()), pa.array(uses)),
+            ], ["word", "uses"])
+
+        number, pairs, size = Numbers({"": 0}), [], 0
+        for batch in batches:
+            for text, toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist()):
+                words = restorer.value.words(text)
+                after = np.fromiter(map(number.__getitem__, words), np.int64, len(words))
+                pairs.append(after << 32 | np.append(0, after)[:-1] << 1 | int(toxic))
+                size += len(words)
+                if size > LISTED_USES:
+                    yield listed()
+                    number, pairs, size = Numbers({"": 0}), [], 0
+        if pairs:
+            yield listed()
+
+    return labelled.select("text", "toxic").mapInArrow(used, "word string, uses array<long>")
+
+
 def fit(labelled: DataFrame, written: DataFrame | None = None) -> Lexicon:
     """A lexicon from all rows of (text, toxic), toxic being 0 or 1.
 
@@ -241,17 +318,9 @@ def fit(labelled: DataFrame, written: DataFrame | None = None) -> Lexicon:
     model = CharacterModel(letter_triples(labelled if written is None else written))
     shared = spark.sparkContext.broadcast(Restorer(model))
 
-    @arrow_udf("array<string>")
-    def restored(texts: pa.Array) -> pa.Array:
-        return pa.array([shared.value.words(t.as_py()) for t in texts], pa.list_(pa.string()))
-
-    words = (
-        labelled.select("toxic", restored("text").alias("words"))
-        .select("toxic", F.explode(F.arrays_zip("words", F.concat(F.array(F.lit("")), "words").alias("before"))).alias("pair"))
-        .select("toxic", F.col("pair.words").alias("word"), F.xxhash64("pair.before").alias("before")).where("word is not null")
-        .groupBy("word", "before").agg(F.max("toxic").alias("toxic"), (1 - F.min("toxic")).alias("clean"))
-        .groupBy("word").agg(*[f(c).alias(f"{name}_{c}") for c in ("toxic", "clean") for name, f in (("uses", F.sum), ("any", F.max))])
-    )
+    toxic = F.col("use").bitwiseAND(1)
+    words = word_uses(labelled, shared).repartition("word").select("word", F.explode("uses").alias("use")).distinct().groupBy("word").agg(*[
+        f(c).alias(f"{name}_{label}") for label, c in (("toxic", toxic), ("clean", 1 - toxic)) for name, f in (("uses", F.sum), ("any", F.max))])
     entries = F.array(F.struct(F.col("word").alias("entry"), F.col("uses_toxic").alias("toxic"), F.col("uses_clean").alias("clean")), *[
         F.struct(F.concat(F.substring("word", 1, n), F.lit("*")).alias("entry"), F.col("any_toxic").cast("long").alias("toxic"),
                  F.col("any_clean").cast("long").alias("clean")) for n in PREFIXES])
@@ -281,12 +350,24 @@ def toxicity(docs: DataFrame, lexicon: Lexicon, text: str = "text") -> Column:
     return of(docs[text])
 
 
+def labelled_texts(texts: DataFrame, labels: DataFrame) -> DataFrame:
+    """(text, toxic) of the ``texts`` (doc_id, text) that have ``labels`` (doc_id, toxic).
+
+    Labels are sent to where the texts are, as texts take far more room to move. Where they are too many
+    to be sent at once, each part of them by the hash of the id goes to the texts of the same part.
+    """
+    parts = labels.count() // SENT_LABELS + 1
+    part = F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(parts))
+    return reduce(DataFrame.union, [
+        texts.where(part == k).join(F.broadcast(labels.where(part == k)), "doc_id").select("text", "toxic") for k in range(parts)])
+
+
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Toxicity of every document, learnt from the labelled four fifths that aren't held out."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "toxic")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
     known = docs.where(~held_out).select("doc_id", "text")
-    lexicon = fit(known.join(labels, "doc_id").select("text", "toxic"), known.select("text"))
+    lexicon = fit(labelled_texts(known, labels), known.select("text"))
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity(docs, lexicon).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
