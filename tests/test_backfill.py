@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from wardline.functions.text import clean_key
-from wardline.plans import gold, specs
+from wardline.operators import scd2
+from wardline.operators.keys import dense_keys
+from wardline.plans import gold, specs, star
 from wardline.session import fresh_dir
 from wardline.sources.extracts import Extracts
 from wardline.sources.tables import KeyedTable, list_names
@@ -75,3 +77,23 @@ def test_empty_keyed_table(spark):
     assert table.read().count() == 0
     table.merge(spark.createDataFrame([(1, "a"), (None, "b")], "id long, v string"))
     assert table.read().count() == 2
+
+
+def test_a_first_build_numbers_each_fact_once(spark, monkeypatch):
+    folder, numbered = fresh_dir(spark, "extracts"), []
+    for name, spec in specs.SPECS.items():
+        schema = ", ".join([*(f"{c} string" for c in spec.columns), "run_date date", "line_no bigint"])
+        spark.createDataFrame([(*["1"] * len(spec.columns), dt.date(2025, 1, 1), 1)], schema).write.parquet(f"{folder}/{name}.parquet")
+
+    def noted(df, order_cols, key_col, **options):
+        numbered.append(key_col)
+        return dense_keys(df, order_cols, key_col, **options)
+
+    for module in (scd2, star):
+        monkeypatch.setattr(module, "dense_keys", noted)
+    build = gold.GoldBuild(spark, fresh_dir(spark, "numbered-once"))
+    build.build(Extracts(spark, folder))
+    facts = ("encounter_key", "billing_key", "lab_test_key", "denial_key")
+    assert [numbered.count(key) for key in facts] == [1, 1, 1, 1]
+    assert [build.read(name).first()[key] for name, key in zip(gold.FACT_KEYS, facts)] == [1, 1, 1, 1]
+    assert build.read("fact_denial").first().billing_key == 1
